@@ -21,9 +21,11 @@ ID = list(RECORD_KEY)
 
 
 def decoded_records(spark: SparkSession, data_dir: str, distinct: bool = True,
-                    server_uri: str = "path") -> DataFrame:
+                    server_uri: str = "path", cols: tuple[str, ...] | None = None) -> DataFrame:
     """Trace topic rows with their decoded traces; ``distinct`` collapses redelivered copies first."""
     records = read_trace_records(spark, data_dir)
+    if cols is not None:
+        records = records.select(*cols)
     if distinct:
         records = distinct_records(records)
     return decode_traces(records, server_uri=server_uri)
@@ -33,10 +35,9 @@ def topic_spans(spark: SparkSession, data_dir: str, *, dedupe: bool = True, dist
                 kinds: tuple[str, ...] = ("server", "client"), server_uri: str = "path",
                 extra_cols: tuple[str, ...] = ()) -> DataFrame:
     """Spans of the trace topic; by default every table row counts and last-closed-wins applies."""
-    records = read_trace_records(spark, data_dir)
+    records = read_trace_records(spark, data_dir).select(*ID, *extra_cols, "value")
     if distinct:
         records = distinct_records(records)
-    records = records.select(*ID, *extra_cols, "value")
     decoded = decode_traces(records, server_uri=server_uri)
     return span_rows(decoded, [*ID, *extra_cols], kinds=kinds, dedupe=dedupe)
 
@@ -67,7 +68,7 @@ def latency_by_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trace_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed annotation rows (SR, SS, CS, CR) of every distinct record, before its first fault."""
-    return annotation_rows(decoded_records(spark, data_dir), ID)
+    return annotation_rows(decoded_records(spark, data_dir, cols=(*ID, "value")), ID)
 
 
 def server_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +83,7 @@ def client_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def span_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status text and exception message of every server and client span."""
-    return span_outcome_rows(decoded_records(spark, data_dir), ID)
+    return span_outcome_rows(decoded_records(spark, data_dir, cols=(*ID, "value")), ID)
 
 
 def trace_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +98,7 @@ def trace_spans_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trace_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """First fault of every bad distinct record, with its raw value."""
-    return fault_rows(decoded_records(spark, data_dir), ID, extra_cols=["value"])
+    return fault_rows(decoded_records(spark, data_dir, cols=(*ID, "value")), ID, extra_cols=["value"])
 
 
 def trace_error_quarantine(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:

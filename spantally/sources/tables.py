@@ -61,17 +61,33 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a thin scan over the cluster's cores before CPU-heavy per-row work.
+
+    Parsing traces costs far more than reading them, so a table stored in few
+    splits (one small file) would otherwise decode on one core.  When the scan
+    already has at least as many splits as the cluster has cores, as any large
+    table does, nothing changes and no shuffle is added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the project's tables with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_trace_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "trace_records")
+    """The trace topic, spread for decoding."""
+    return spread(read_table(spark, data_dir, "trace_records"))
 
 
 def read_trace_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "trace_archive")
+    """The archived trace lines, spread for decoding."""
+    return spread(read_table(spark, data_dir, "trace_archive"))
 
 
 def read_stat_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,5 +99,11 @@ def read_consumer_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per record identity; redelivered copies are identical, so any copy will do."""
-    return df.dropDuplicates(list(RECORD_KEY))
+    """One row per record identity.
+
+    Rows equal in (topic, partition, offset) are identical copies, so a plain
+    ``distinct`` over the selected columns collapses them; it plans as a hash
+    aggregate with map-side pre-aggregation, unlike ``dropDuplicates``, whose
+    ``first()`` buffers over strings fall back to a sort-based aggregate.
+    """
+    return df.distinct()
