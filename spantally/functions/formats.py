@@ -73,3 +73,38 @@ def first_line(text: Column) -> Column:
 def uri_family(uri: Column) -> Column:
     """Lower-case form with one trailing slash removed; a lone ``/`` stays as it is."""
     return F.when(uri == "/", uri).otherwise(F.regexp_replace(F.lower(uri), "/\\z", ""))
+
+
+# A feed integer: optional minus sign and ASCII digits, nothing else.
+_FEED_INT = r"^-?[0-9]+\z"
+
+
+def _feed_int(text: Column) -> Column:
+    return F.when(text.rlike(_FEED_INT), text.try_cast("long"))
+
+
+def parse_stats_line(value: Column) -> Column:
+    """Parse a feed line ``second,uri,min,max,count,total`` into a struct with a ``reason`` when invalid.
+
+    One trailing line feed (with a carriage return before it) is removed.  The
+    URI is everything between the first comma and the fourth comma from the
+    end, so it may hold commas or be empty; the text ``null`` is a null URI.
+    Numbers are base-10 64-bit integers; the count must be >= 1 and min <= max.
+    """
+    text = F.regexp_replace(value, "\\r?\\n\\z", "")
+    parts = F.split(text, ",", -1)
+    n = F.size(parts)
+    second = _feed_int(F.get(parts, 0))
+    lo, hi, count, total = [_feed_int(F.try_element_at(parts, F.lit(-i))) for i in (4, 3, 2, 1)]
+    uri_text = F.array_join(F.slice(parts, F.lit(2), F.greatest(n - 5, F.lit(0))), ",")
+    reason = (F.when(value.isNull(), F.lit("null_value"))
+              .when(text == "", F.lit("empty"))
+              .when(n < 6, F.lit("missing_field"))
+              .when(second.isNull() | lo.isNull() | hi.isNull() | count.isNull() | total.isNull(), F.lit("bad_number"))
+              .when(count < 1, F.lit("bad_count"))
+              .when(lo > hi, F.lit("min_above_max")))
+    return F.struct(
+        second.alias("epoch_second"),
+        F.when(uri_text != "null", uri_text).alias("uri"),
+        lo.alias("min_ms"), hi.alias("max_ms"), count.alias("num_samples"), total.alias("total_ms"),
+        reason.alias("reason"))
