@@ -139,3 +139,28 @@ def feed_text_batches(spark: SparkSession, data_dir: str, out_dir: str | None =
     (rows.select("batch_ms", F.coalesce("line", F.lit("")).alias("line"))
      .where(F.col("line") != "").write.mode("overwrite").partitionBy("batch_ms").text(f"{target}/lines"))
     return rows
+
+
+def start_message_batches(messages: DataFrame, out_dir: str, checkpoint_dir: str, *,
+                          label_col: str | None = None, available_now: bool = False,
+                          trigger_seconds: int = 2) -> StreamingQuery:
+    """Summarise each micro-batch of raw messages on its own and write its rows with their feed line.
+
+    This is the live job's per-batch contract on a plain message stream: one
+    summary per (epoch_second, uri) per batch, no state between batches.  The
+    batch label is the micro-batch id, or the value of ``label_col`` when the
+    stream carries its own batch label.
+    """
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        label = F.col(label_col) if label_col else F.lit(batch_id).cast("long")
+        rows = batch.select(label.alias("batch_id"), "value")
+        spans = span_rows(decode_traces(rows), ["batch_id"], dedupe=True)
+        stats = latency_stats(spans, ("batch_id", "epoch_second", "uri"))
+        lines = stats.withColumn("line", stats_line(*[F.col(c) for c in ("epoch_second", "uri", *STAT_COLS)]))
+        (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+         .parquet(out_dir))
+
+    writer = messages.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime=f"{trigger_seconds} seconds")
+    return writer.start()
