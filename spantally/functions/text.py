@@ -12,11 +12,12 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 NON_ASCII = "[^\\x00-\\x7F]"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(texts: pd.Series) -> pd.Series:
     """Unicode NFC form of each string (nulls stay null)."""
     return texts.map(lambda t: None if t is None else unicodedata.normalize("NFC", t))
