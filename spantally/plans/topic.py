@@ -121,3 +121,15 @@ def land_raw_traces(spark: SparkSession, data_dir: str, landing_dir: str | None
     from spantally.operators.landing import land_records
     target = landing_dir or fresh_dir(spark, "trace_landing")
     return land_records(spark, decoded_records(spark, data_dir), target)
+
+
+def merge_latency_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the live job's per-batch partial summaries into one summary per (epoch_second, uri).
+
+    The partials are the rows the live feed publishes for each 2-second
+    arrival window; merging them is associative and commutative, so the result
+    equals the batch summary of the whole topic.
+    """
+    from spantally.operators.stats import merge_latency_stats as merge
+    from spantally.streaming.live import feed_rows
+    return merge(feed_rows(read_trace_records(spark, data_dir)))
