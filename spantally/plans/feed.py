@@ -89,3 +89,26 @@ def merge_summary_frames(*parts: DataFrame) -> DataFrame:
     for p in parts[1:]:
         union = union.unionByName(p.select(*KEY, *STAT_COLS))
     return union.groupBy(*KEY).agg(*merge_aggs())
+
+
+# Reference SQL (DuckDB, stat_lines as a view) for consolidate_stat_feed.
+CONSOLIDATE_STAT_FEED_SQL = """
+WITH r AS (SELECT DISTINCT topic, partition, "offset", value FROM stat_lines),
+t AS (SELECT regexp_replace(value, '\r?\n$', '') AS v FROM r WHERE value IS NOT NULL),
+p AS (SELECT string_split(v, ',') AS f FROM t WHERE v <> ''),
+q AS (SELECT f[1] AS s, array_to_string(f[2:len(f) - 4], ',') AS u, f[len(f) - 3] AS lo, f[len(f) - 2] AS hi,
+             f[len(f) - 1] AS c, f[len(f)] AS tot FROM p WHERE len(f) >= 6),
+ok AS (SELECT CAST(s AS BIGINT) AS epoch_second, CASE WHEN u = 'null' THEN NULL ELSE u END AS uri,
+              CAST(lo AS BIGINT) AS min_ms, CAST(hi AS BIGINT) AS max_ms, CAST(c AS BIGINT) AS n,
+              CAST(tot AS BIGINT) AS total
+       FROM q
+       WHERE regexp_full_match(s, '-?[0-9]+') AND regexp_full_match(lo, '-?[0-9]+')
+         AND regexp_full_match(hi, '-?[0-9]+') AND regexp_full_match(c, '-?[0-9]+')
+         AND regexp_full_match(tot, '-?[0-9]+')
+         AND TRY_CAST(s AS BIGINT) IS NOT NULL AND TRY_CAST(lo AS BIGINT) IS NOT NULL
+         AND TRY_CAST(hi AS BIGINT) IS NOT NULL AND TRY_CAST(c AS BIGINT) IS NOT NULL
+         AND TRY_CAST(tot AS BIGINT) IS NOT NULL)
+SELECT epoch_second, uri, min(min_ms) AS min_ms, max(max_ms) AS max_ms, CAST(sum(n) AS BIGINT) AS num_samples,
+       CAST(sum(total) AS BIGINT) AS total_ms
+FROM ok WHERE n >= 1 AND min_ms <= max_ms GROUP BY ALL
+"""

@@ -204,7 +204,8 @@ def commit_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
            .join(first, ["topic", "partition"], "left"))
     log_end = F.coalesce(F.greatest("_prior", "_same") + 1, F.col("_min"))
     out = out.select("group_id", "topic", "partition", "offset", "committed_at", log_end.alias("log_end"))
-    return out.withColumn("lag", F.greatest(F.col("log_end") - F.col("offset"), F.lit(0)))
+    return out.withColumn("lag", F.when(F.col("log_end").isNotNull(),
+                                        F.greatest(F.col("log_end") - F.col("offset"), F.lit(0))))
 
 
 def _minute(ts: Column) -> Column:
@@ -286,3 +287,71 @@ def replay_from_time(spark: SparkSession, data_dir: str, start_ts: str = "2026-0
     stats = _summarise_from(spark, data_dir, starts, keep_unlisted=False)
     stats.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the record-health jobs return.
+
+HOST_TRAFFIC_SHARE_SQL = """
+WITH r AS (SELECT key, topic, partition, "offset", count(*) AS copies FROM trace_records GROUP BY ALL),
+per AS (SELECT key, sum(copies) AS rows, count(*) AS records FROM r GROUP BY key)
+SELECT key, CAST(rows AS BIGINT) AS rows, records, rows / sum(rows) OVER () AS share,
+       CAST(row_number() OVER (ORDER BY rows DESC, key ASC NULLS LAST) AS INTEGER) AS rank
+FROM per
+"""
+
+PARTITION_SKEW_SQL = """
+WITH r AS (SELECT partition, "offset", key, count(*) AS copies FROM trace_records GROUP BY ALL),
+p AS (SELECT partition, sum(copies) AS rows, count(*) AS records FROM r GROUP BY partition),
+k AS (SELECT partition, key, sum(copies) AS n FROM r GROUP BY partition, key),
+t AS (SELECT partition, key AS top_key, n AS top_key_rows FROM k
+      QUALIFY row_number() OVER (PARTITION BY partition ORDER BY n DESC, key ASC NULLS LAST) = 1)
+SELECT p.partition, CAST(rows AS BIGINT) AS rows, records, rows / sum(rows) OVER () AS row_share, top_key,
+       CAST(top_key_rows AS BIGINT) AS top_key_rows
+FROM p JOIN t USING (partition)
+"""
+
+MESSAGE_SIZE_PROFILE_SQL = """
+SELECT key, to_timestamp(floor(epoch(arrival_ts) / 3600) * 3600) AS hour_ts, count(*) AS rows,
+       count(*) FILTER (WHERE value IS NULL) AS null_values, CAST(sum(strlen(value)) AS BIGINT) AS total_bytes,
+       CAST(max(strlen(value)) AS BIGINT) AS max_bytes
+FROM trace_records GROUP BY ALL
+"""
+
+DUPLICATE_DELIVERY_REPORT_SQL = """
+WITH r AS (SELECT DISTINCT topic, partition, "offset", arrival_ts, value FROM trace_records),
+t AS (SELECT partition, count(*) AS rows, count(DISTINCT "offset") AS records FROM trace_records GROUP BY partition),
+f AS (SELECT partition, row_number() OVER (PARTITION BY value ORDER BY arrival_ts, partition, "offset") AS k
+      FROM r WHERE value IS NOT NULL),
+rt AS (SELECT partition, count(*) FILTER (WHERE k > 1) AS retried FROM f GROUP BY partition)
+SELECT t.partition, t.rows, t.records, t.rows - t.records AS redelivered, coalesce(rt.retried, 0) AS retried
+FROM t LEFT JOIN rt USING (partition)
+"""
+
+COMMIT_REWIND_AUDIT_SQL = """
+WITH c AS (SELECT DISTINCT * FROM consumer_commits),
+o AS (SELECT *, lag("offset") OVER (PARTITION BY group_id, topic, partition ORDER BY committed_at, "offset")
+             AS previous_offset FROM c)
+SELECT group_id, topic, partition, committed_at, "offset", previous_offset, previous_offset - "offset" AS rewound_by
+FROM o WHERE "offset" < previous_offset
+"""
+
+COMMIT_LAG_HISTORY_SQL = """
+WITH c AS (SELECT DISTINCT * FROM consumer_commits),
+m AS (SELECT topic, partition, min("offset") AS first_offset FROM trace_records GROUP BY ALL),
+x AS (SELECT c.*, (SELECT max(r."offset") FROM trace_records r
+                   WHERE r.topic = c.topic AND r.partition = c.partition AND r.arrival_ts <= c.committed_at)
+                  AS last_arrived FROM c),
+y AS (SELECT x.group_id, x.topic, x.partition, x."offset", x.committed_at,
+             coalesce(x.last_arrived + 1, m.first_offset) AS log_end FROM x LEFT JOIN m USING (topic, partition))
+SELECT *, CASE WHEN log_end IS NULL THEN NULL ELSE greatest(log_end - "offset", 0) END AS lag FROM y
+"""
+
+CONSUMER_LAG_SQL = """
+WITH g AS (SELECT DISTINCT group_id FROM consumer_commits WHERE topic = 'trace-events'),
+p AS (SELECT partition, max("offset") + 1 AS log_end, count(DISTINCT "offset") AS n FROM trace_records GROUP BY partition),
+c AS (SELECT group_id, partition, "offset" AS committed_offset FROM consumer_commits WHERE topic = 'trace-events'
+      QUALIFY row_number() OVER (PARTITION BY group_id, partition ORDER BY committed_at DESC, "offset" DESC) = 1)
+SELECT g.group_id, p.partition, c.committed_offset, p.log_end,
+       CASE WHEN c.committed_offset IS NULL THEN p.n ELSE greatest(p.log_end - c.committed_offset, 0) END AS lag
+FROM g CROSS JOIN p LEFT JOIN c ON c.group_id = g.group_id AND c.partition = p.partition
+"""
