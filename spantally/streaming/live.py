@@ -25,7 +25,7 @@ from spantally.functions.trace import decode_traces
 from spantally.operators.spans import fault_rows, span_rows
 from spantally.operators.stats import STAT_COLS, latency_stats
 from spantally.sources.storage import fresh_dir
-from spantally.sources.tables import RECORD_KEY
+from spantally.sources.tables import RECORD_KEY, spread
 from spantally.streaming.sources import table_stream
 
 BATCH_MS = 2000
@@ -80,7 +80,7 @@ def start_latency_feed(records: DataFrame, *, publish: Callable[[DataFrame, int]
     decoded once and cached for its two outputs.
     """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_traces(batch.select(*ID, "arrival_ts", "value")).persist()
+        decoded = decode_traces(spread(batch.select(*ID, "arrival_ts", "value"))).persist()
         spans = span_rows(decoded.withColumn("batch_ms", batch_window(F.col("arrival_ts"), interval_ms)),
                           ["batch_ms"], dedupe=True)
         stats = latency_stats(spans, ("batch_ms", "epoch_second", "uri"))
@@ -153,7 +153,7 @@ def start_message_batches(messages: DataFrame, out_dir: str, checkpoint_dir: str
     """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         label = F.col(label_col) if label_col else F.lit(batch_id).cast("long")
-        rows = batch.select(label.alias("batch_id"), "value")
+        rows = spread(batch.select(label.alias("batch_id"), "value"))
         spans = span_rows(decode_traces(rows), ["batch_id"], dedupe=True)
         stats = latency_stats(spans, ("batch_id", "epoch_second", "uri"))
         lines = stats.withColumn("line", stats_line(*[F.col(c) for c in ("epoch_second", "uri", *STAT_COLS)]))

@@ -27,7 +27,7 @@ from spantally.operators.upsert import read_summary_table, upsert_summaries
 from spantally.plans.records import truncate_ts
 from spantally.plans.rollups import error_rate_by_uri_minute
 from spantally.sources.storage import ensure_checkpoint_dir, fresh_dir
-from spantally.sources.tables import RECORD_KEY, read_trace_records
+from spantally.sources.tables import RECORD_KEY, read_trace_records, spread
 from spantally.streaming.live import table_writer
 from spantally.streaming.sources import table_stream
 
@@ -137,7 +137,7 @@ def start_latency_sketches(records: DataFrame, table_dir: str, checkpoint_dir: s
     spark = records.sparkSession
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        spans = span_rows(decode_traces(batch.select("value")), [], dedupe=False)
+        spans = span_rows(decode_traces(spread(batch.select("value"))), [], dedupe=False)
         sketches = spans.groupBy(minute_of(F.col("epoch_second")).alias("minute_second"), "uri").agg(
             F.count(F.lit(1)).alias("spans"), F.expr(f"kll_sketch_agg_bigint(duration_ms, {KLL_K})").alias("sketch"))
         _merge_sketches(spark, table_dir, sketches, f"sketch:{batch_id}")
