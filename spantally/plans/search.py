@@ -54,7 +54,8 @@ def distinct_queries_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     sr = server_receives(spark, data_dir)
     return sr.groupBy(_hour("timestamp_ms").alias("hour_second"), "request_path").agg(
         F.count(F.lit(1)).alias("sr_count"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("request_query", HLL_LG_K)).alias("distinct_queries"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("request_query", HLL_LG_K)), F.lit(0))
+        .cast("long").alias("distinct_queries"))
 
 
 def heavy_hitter_queries_approx(spark: SparkSession, data_dir: str, support: float = 0.001) -> DataFrame:

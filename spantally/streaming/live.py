@@ -111,8 +111,8 @@ def write_report_dirs(report: DataFrame, prefix: str) -> None:
     One write job covers all batches; a batch without rows has no directory,
     and a replayed batch overwrites only its own directory.
     """
-    (report.select("batch_ms", "line").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_ms").text(prefix))
+    (report.select("batch_ms", "line").repartition("batch_ms").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_ms").text(prefix))
 
 
 def latency_report_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -136,8 +136,8 @@ def feed_text_batches(spark: SparkSession, data_dir: str, out_dir: str | None =
     feed = feed_rows(records).select("batch_ms", "line")
     windows = records.select(batch_window(F.col("arrival_ts")).alias("batch_ms")).distinct()
     rows = windows.join(feed, "batch_ms", "left").cache()
-    (rows.select("batch_ms", F.coalesce("line", F.lit("")).alias("line"))
-     .where(F.col("line") != "").write.mode("overwrite").partitionBy("batch_ms").text(f"{target}/lines"))
+    (rows.where(F.col("line").isNotNull()).select("batch_ms", "line").repartition("batch_ms")
+     .write.mode("overwrite").partitionBy("batch_ms").text(f"{target}/lines"))
     return rows
 
 
