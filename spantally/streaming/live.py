@@ -105,14 +105,18 @@ def stream_latency_feed(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(f"{target}/feed").select("batch_ms", "epoch_second", "uri", *STAT_COLS, "line")
 
 
-def write_report_dirs(report: DataFrame, prefix: str) -> None:
-    """Write report lines of every batch that has rows under ``<prefix>/batch_ms=<ms>``.
+def write_report_dirs(report: DataFrame, prefix: str, replay: bool = True) -> None:
+    """Write report lines of every batch that has rows under ``<prefix>/batch_ms=<ms>``, one file per batch.
 
-    One write job covers all batches; a batch without rows has no directory,
-    and a replayed batch overwrites only its own directory.
+    One write job covers all batches; a batch without rows has no directory.
+    With ``replay`` only the batches present are replaced (dynamic partition
+    overwrite), so a replayed batch overwrites its own directory; a first write
+    into a fresh folder skips that staging step.
     """
-    (report.select("batch_ms", "line").repartition("batch_ms").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_ms").text(prefix))
+    writer = report.select("batch_ms", "line").repartition("batch_ms").write.mode("overwrite")
+    if replay:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("batch_ms").text(prefix)
 
 
 def latency_report_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -120,7 +124,7 @@ def latency_report_files(spark: SparkSession, data_dir: str, out_dir: str | None
     from spantally.sources.tables import read_trace_records
     target = out_dir or fresh_dir(spark, "latency_report_files")
     report = report_rows(feed_rows(read_trace_records(spark, data_dir))).cache()
-    write_report_dirs(report, f"{target}/report")
+    write_report_dirs(report, f"{target}/report", replay=out_dir is not None)
     return report
 
 
