@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spantally.functions.formats import first_line, is_failure, path_template, report_line, stats_line, status_class, \
     uri_family
 from spantally.operators.stats import STAT_COLS, hour_of, latency_by_minute as minute_rollup, latency_by_second as \
-    second_maps, latency_stats, merge_aggs, minute_of, summary_aggs, with_mean
+    second_maps, latency_stats, merge_aggs, minute_of, with_mean
 from spantally.plans.topic import latency_stats_batch, topic_spans
 
 

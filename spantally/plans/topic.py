@@ -9,7 +9,6 @@ describe records work on distinct record identities (topic, partition, offset).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spantally.functions.trace import SERVER_URI_PATH_QUERY, decode_traces
 from spantally.operators.spans import annotation_rows, fault_rows, span_outcome_rows, span_rows

@@ -1,7 +1,6 @@
 """The Spark decoder agrees with a sequential brute-force decoder on every real and odd message."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from spantally.functions.trace import FAULT, ITEMS, decode_traces, span_array
 from spantally.operators.spans import ANNOTATION_FIELDS
