@@ -54,8 +54,16 @@ def latency_stats_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latency_stats_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As ``latency_stats_batch`` but each (topic, partition, offset) record counts once."""
-    return latency_stats(topic_spans(spark, data_dir, distinct=True))
+    """As ``latency_stats_batch`` but each (topic, partition, offset) record counts once.
+
+    Redelivered copies are identical, so they yield identical spans: every row
+    is decoded in the map stage and the copies are collapsed on the small span
+    rows (record identity, close position, second, URI, duration) rather than
+    by shuffling whole messages.
+    """
+    spans = topic_spans(spark, data_dir, distinct=False)
+    unique = spans.select(*ID, "close_pos", "epoch_second", "uri", "duration_ms").distinct()
+    return latency_stats(unique)
 
 
 def latency_by_query(spark: SparkSession, data_dir: str) -> DataFrame:
