@@ -309,8 +309,9 @@ def start_top_hosts(records: DataFrame, table_dir: str, checkpoint_dir: str, *,
                     available_now: bool = False, trigger_seconds: int = 2) -> StreamingQuery:
     """Running row counts per (arrival minute, host), upserted per batch; the top hosts are read from the table."""
     counts = (records.withWatermark("arrival_ts", delay)
-              .groupBy(F.window("arrival_ts", "1 minute").start.alias("minute_ts"), "key")
-              .agg(F.count(F.lit(1)).alias("records")))
+              .groupBy(F.window("arrival_ts", "1 minute").alias("_w"), "key")
+              .agg(F.count(F.lit(1)).alias("records"))
+              .select(F.col("_w.start").alias("minute_ts"), "key", "records"))
 
     def each_batch(changed: DataFrame, batch_id: int) -> None:
         table_writer(table_dir)(changed, batch_id)
@@ -328,9 +329,11 @@ def start_arrival_lag_monitor(records: DataFrame, out_dir: str, checkpoint_dir:
     lags = (explode_rows(dec, ["partition", "arrival_ts"], F.array(first_sr), "event_ms")
             .withColumn("lag_ms", F.unix_millis("arrival_ts") - F.col("event_ms")))
     per_minute = (lags.withWatermark("arrival_ts", delay)
-                  .groupBy("partition", F.window("arrival_ts", "1 minute").start.alias("minute_ts"))
+                  .groupBy("partition", F.window("arrival_ts", "1 minute").alias("_w"))
                   .agg(F.count(F.lit(1)).alias("records"), F.min("lag_ms").alias("min_lag_ms"),
-                       F.max("lag_ms").alias("max_lag_ms"), F.avg("lag_ms").alias("avg_lag_ms")))
+                       F.max("lag_ms").alias("max_lag_ms"), F.avg("lag_ms").alias("avg_lag_ms"))
+                  .select("partition", F.col("_w.start").alias("minute_ts"), "records", "min_lag_ms", "max_lag_ms",
+                          "avg_lag_ms"))
     return _run(per_minute.writeStream.format("parquet").option("path", out_dir).outputMode("append"), checkpoint_dir,
                 available_now, trigger_seconds)
 
