@@ -18,7 +18,7 @@ from spantally.operators.spans import explode_rows, span_rows
 from spantally.operators.stats import latency_stats
 from spantally.plans.rollups import nearest_rank
 from spantally.sources.storage import fresh_dir
-from spantally.sources.tables import RECORD_KEY, distinct_records, read_consumer_commits, read_trace_records
+from spantally.sources.tables import RECORD_KEY, read_consumer_commits, read_trace_records
 
 ID = list(RECORD_KEY)
 TRACE_TOPIC = "trace-events"
@@ -32,25 +32,26 @@ def truncate_ts(ts: Column, unit_seconds: int) -> Column:
 
 
 
-def _distinct_decoded(spark: SparkSession, data_dir: str, cols: tuple[str, ...]) -> DataFrame:
-    records = distinct_records(read_trace_records(spark, data_dir).select(*ID, *cols, "value"))
-    return decode_traces(records)
+def _decoded_rows(spark: SparkSession, data_dir: str, cols: tuple[str, ...]) -> DataFrame:
+    """Every topic row decoded; callers collapse copies on their (small) output rows with ``distinct``."""
+    return decode_traces(read_trace_records(spark, data_dir).select(*ID, *cols, "value"))
 
 
 def fault_counts_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrival minute and fault reason: faulted records and their share of the minute's records."""
-    dec = _distinct_decoded(spark, data_dir, ("arrival_ts",))
-    per = (dec.select(truncate_ts(F.col("arrival_ts"), 60).alias("minute_ts"), F.col(f"{FAULT}.reason").alias("reason"))
-           .groupBy("minute_ts", "reason").agg(F.count(F.lit(1)).alias("records")))
+    dec = _decoded_rows(spark, data_dir, ("arrival_ts",))
+    per = (dec.select(*ID, "arrival_ts", F.col(f"{FAULT}.reason").alias("reason")).distinct()
+           .groupBy(truncate_ts(F.col("arrival_ts"), 60).alias("minute_ts"), "reason")
+           .agg(F.count(F.lit(1)).alias("records")))
     shares = per.withColumn("share", F.col("records") / F.sum("records").over(Window.partitionBy("minute_ts")))
     return shares.where(F.col("reason").isNotNull()).select("minute_ts", "reason", "records", "share")
 
 
 def arrival_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct records with an SR: event time (first SR timestamp) and arrival delay ``lag_ms``."""
-    dec = _distinct_decoded(spark, data_dir, ("arrival_ts", "key"))
+    dec = _decoded_rows(spark, data_dir, ("arrival_ts", "key"))
     first_sr = F.expr(f"try_element_at(filter({ITEMS}, e -> e.type = 'SR'), 1).timestamp_ms")
-    rows = explode_rows(dec, [*ID, "arrival_ts", "key"], F.array(first_sr), "event_ms")
+    rows = explode_rows(dec, [*ID, "arrival_ts", "key"], F.array(first_sr), "event_ms").distinct()
     return rows.withColumn("lag_ms", F.unix_millis("arrival_ts") - F.col("event_ms"))
 
 

@@ -14,16 +14,15 @@ from spantally.functions.formats import is_failure
 from spantally.functions.trace import ITEMS, decode_traces
 from spantally.operators.spans import explode_rows
 from spantally.operators.stats import hour_of
-from spantally.sources.tables import RECORD_KEY, distinct_records, read_trace_records
+from spantally.sources.tables import RECORD_KEY, read_trace_records
 
 ID = list(RECORD_KEY)
 
 
-def _decoded(spark: SparkSession, data_dir: str, distinct: bool, cols: tuple[str, ...] = ()) -> DataFrame:
-    recs = read_trace_records(spark, data_dir).select(*ID, *cols, "value")
-    if distinct:
-        recs = distinct_records(recs)
-    return decode_traces(recs)
+def _decoded(spark: SparkSession, data_dir: str, cols: tuple[str, ...] = ()) -> DataFrame:
+    """Every topic row decoded.  Jobs that count each record once collapse copies on their output rows,
+    which carry the record identity and are much smaller than the messages."""
+    return decode_traces(read_trace_records(spark, data_dir).select(*ID, *cols, "value"))
 
 
 _FANOUT_SQL = f"""transform(array(named_struct(
@@ -38,8 +37,8 @@ _FANOUT_SQL = f"""transform(array(named_struct(
 
 def request_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request record: its last server span and how many downstream calls, services and call time it used."""
-    dec = _decoded(spark, data_dir, distinct=True)
-    rows = explode_rows(dec, ID, F.array(F.expr(_FANOUT_SQL)), "_f")
+    dec = _decoded(spark, data_dir)
+    rows = explode_rows(dec, ID, F.array(F.expr(_FANOUT_SQL)), "_f").distinct()
     return rows.select(*ID, "_f.uri", "_f.server_ms", "_f.num_client_spans", "_f.client_total_ms", "_f.num_services")
 
 
@@ -53,8 +52,8 @@ _PEAK_SQL = f"""transform(array(filter({ITEMS}, e -> e.kind = 'client')), cs ->
 
 def concurrent_calls_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request record with downstream calls: the largest number of calls in flight at one instant."""
-    dec = _decoded(spark, data_dir, distinct=True)
-    rows = explode_rows(dec, ID, F.array(F.expr(_PEAK_SQL)), "_p")
+    dec = _decoded(spark, data_dir)
+    rows = explode_rows(dec, ID, F.array(F.expr(_PEAK_SQL)), "_p").distinct()
     return rows.select(*ID, "_p.client_spans", "_p.peak")
 
 
@@ -77,7 +76,7 @@ _COVERED_SQL = f"""transform(filter({ITEMS}, s -> s.kind = 'server' AND s.durati
 
 def downstream_time_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per URI and hour: server time, the part of it covered by downstream calls, and that share."""
-    dec = _decoded(spark, data_dir, distinct=False)
+    dec = _decoded(spark, data_dir)
     rows = explode_rows(dec, [], F.expr(_COVERED_SQL), "_s").select("_s.*")
     agg = rows.groupBy(hour_of(F.col("epoch_second")).alias("hour_second"), "uri").agg(
         F.count(F.lit(1)).alias("requests"), F.sum("server_ms").alias("server_ms"),
@@ -95,7 +94,7 @@ _EDGES_SQL = f"""transform(filter({ITEMS}, c -> c.kind = 'client'), c -> named_s
 
 def dependency_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service dependency graph: calls, latency and failures per (calling path, called service)."""
-    dec = _decoded(spark, data_dir, distinct=False)
+    dec = _decoded(spark, data_dir)
     rows = explode_rows(dec, [], F.expr(_EDGES_SQL), "_e").select("_e.*")
     return rows.groupBy("caller", "callee").agg(
         F.count(F.lit(1)).alias("calls"), F.min("duration_ms").alias("min_ms"), F.max("duration_ms").alias("max_ms"),
@@ -111,8 +110,8 @@ _CALLS_PER_URI_SQL = f"""transform(array(filter(transform(filter({ITEMS}, c -> c
 
 def retry_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per downstream service: calls, requests calling it more than once, and the extra calls."""
-    dec = _decoded(spark, data_dir, distinct=True)
-    rows = explode_rows(dec, [], F.expr(_CALLS_PER_URI_SQL), "_u").select("_u.*")
+    dec = _decoded(spark, data_dir)
+    rows = explode_rows(dec, ID, F.expr(_CALLS_PER_URI_SQL), "_u").select(*ID, "_u.*").distinct()
     repeat = F.col("n") >= 2
     return rows.groupBy("uri").agg(F.sum("n").alias("calls"), F.count(F.when(repeat, 1)).alias("messages_with_repeats"),
                                    F.coalesce(F.sum(F.when(repeat, F.col("n") - 1)), F.lit(0)).cast("long")

@@ -33,12 +33,17 @@ def decoded_records(spark: SparkSession, data_dir: str, distinct: bool = True,
 def topic_spans(spark: SparkSession, data_dir: str, *, dedupe: bool = True, distinct: bool = False,
                 kinds: tuple[str, ...] = ("server", "client"), server_uri: str = "path",
                 extra_cols: tuple[str, ...] = ()) -> DataFrame:
-    """Spans of the trace topic; by default every table row counts and last-closed-wins applies."""
+    """Spans of the trace topic; by default every table row counts and last-closed-wins applies.
+
+    With ``distinct`` each record identity counts once.  Redelivered copies are
+    identical and yield identical span rows, so every row is decoded in the map
+    stage and the copies collapse on the span rows (identity plus close
+    position), which are far smaller than the messages they came from.
+    """
     records = read_trace_records(spark, data_dir).select(*ID, *extra_cols, "value")
-    if distinct:
-        records = distinct_records(records)
     decoded = decode_traces(records, server_uri=server_uri)
-    return span_rows(decoded, [*ID, *extra_cols], kinds=kinds, dedupe=dedupe)
+    spans = span_rows(decoded, [*ID, *extra_cols], kinds=kinds, dedupe=dedupe)
+    return spans.distinct() if distinct else spans
 
 
 def latency_stats_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +80,7 @@ def latency_by_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trace_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed annotation rows (SR, SS, CS, CR) of every distinct record, before its first fault."""
-    return annotation_rows(decoded_records(spark, data_dir, cols=(*ID, "value")), ID)
+    return annotation_rows(decoded_records(spark, data_dir, distinct=False, cols=(*ID, "value")), ID).distinct()
 
 
 def server_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +95,7 @@ def client_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def span_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status text and exception message of every server and client span."""
-    return span_outcome_rows(decoded_records(spark, data_dir, cols=(*ID, "value")), ID)
+    return span_outcome_rows(decoded_records(spark, data_dir, distinct=False, cols=(*ID, "value")), ID).distinct()
 
 
 def trace_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +110,8 @@ def trace_spans_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trace_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """First fault of every bad distinct record, with its raw value."""
-    return fault_rows(decoded_records(spark, data_dir, cols=(*ID, "value")), ID, extra_cols=["value"])
+    return fault_rows(decoded_records(spark, data_dir, distinct=False, cols=(*ID, "value")), ID,
+                      extra_cols=["value"]).distinct()
 
 
 def trace_error_quarantine(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:

@@ -56,3 +56,19 @@ def test_downstream_share(spark, data_root):
             want[key] = (n + 1, sm + s["duration_ms"], cv + covered)
     got = {(r[0], r[1]): (r[2], r[3], r[4]) for r in requests.downstream_time_share(spark, d).collect()}
     assert got == want
+
+
+def test_record_spans_match_model(spark, data_root):
+    from spantally.plans import topic
+    from tests.trace_model import last_closed
+    d = f"{data_root}/odd"
+    want_all, want_dedup = set(), set()
+    for t, p, o, v in _messages(spark, d, True):
+        _, _, spans = decode(v)
+        keys = ("close_pos", "kind", "label", "start_ms", "stop_ms", "duration_ms", "epoch_second", "uri",
+                "http_status", "exception_message")
+        want_all |= {(t, p, o, *[s[k] for k in keys]) for s in spans}
+        want_dedup |= {(t, p, o, *[s[k] for k in keys]) for s in last_closed(spans)}
+    assert {tuple(r) for r in topic.trace_spans_all(spark, d).collect()} == want_all
+    assert {tuple(r) for r in topic.trace_spans(spark, d).collect()} == want_dedup
+    assert topic.trace_spans_all(spark, d).count() == len(want_all)
