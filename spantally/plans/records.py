@@ -129,17 +129,20 @@ def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition: redelivered copies and records repeating an earlier record's exact value.
 
     A value's first record is the minimum of (arrival_ts, partition, offset).
-    Records are counted per (value, partition) with map-side combining and the
-    first record is found with a window over those per-partition rows, so a
-    value repeated millions of times (``{}``) still only yields one row per
-    partition.
+    Values are compared by their SHA-256 digest, so only 32 bytes per record
+    are shuffled.  Records are counted per (value, partition) with map-side
+    combining and the first record is found with a window over those
+    per-partition rows, so a value repeated millions of times (``{}``) still
+    only yields one row per partition.
     """
-    per_record = _rows_per_record(spark, data_dir, ("arrival_ts", "value"))
+    per_record = (read_trace_records(spark, data_dir)
+                  .groupBy(*ID, "arrival_ts", F.sha2("value", 256).alias("_vh"))
+                  .agg(F.count(F.lit(1)).alias("copies")))
     totals = per_record.groupBy("partition").agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("records"))
     order = F.struct("arrival_ts", "partition", "offset")
-    per_value = (per_record.where(F.col("value").isNotNull())
-                 .groupBy("value", "partition").agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_first")))
-    per_value = per_value.withColumn("_global", F.min("_first").over(Window.partitionBy("value")))
+    per_value = (per_record.where(F.col("_vh").isNotNull())
+                 .groupBy("_vh", "partition").agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_first")))
+    per_value = per_value.withColumn("_global", F.min("_first").over(Window.partitionBy("_vh")))
     retried = per_value.groupBy("partition").agg(
         F.sum(F.col("_n") - F.when(F.col("_first") == F.col("_global"), 1).otherwise(0)).alias("retried"))
     out = totals.join(retried, "partition", "left")
