@@ -168,3 +168,52 @@ def start_message_batches(messages: DataFrame, out_dir: str, checkpoint_dir: str
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=f"{trigger_seconds} seconds")
     return writer.start()
+
+
+def _windows_in(batch: DataFrame) -> list[int]:
+    """The arrival windows present in one micro-batch (one or two for a 2-second trigger)."""
+    return sorted(r[0] for r in batch.select("batch_ms").distinct().collect())
+
+
+def start_report_files(records: DataFrame, prefix: str, checkpoint_dir: str, *, trigger_seconds: int = 2,
+                       available_now: bool = False, interval_ms: int = BATCH_MS) -> StreamingQuery:
+    """Write each arrival window's report lines to the folder ``<prefix>_<batch_ms>``.
+
+    A window with no summary rows gets no folder; a replayed micro-batch
+    overwrites the folders of its own windows.
+    """
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        report = report_rows(feed_rows(spread(batch), interval_ms)).persist()
+        for window in _windows_in(report):
+            report.where(F.col("batch_ms") == window).select("line").write.mode("overwrite").text(
+                f"{prefix}_{window}")
+        report.unpersist()
+
+    writer = records.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime=f"{trigger_seconds} seconds")
+    return writer.start()
+
+
+def start_feed_text_files(records: DataFrame, prefix: str, checkpoint_dir: str, *, trigger_seconds: int = 2,
+                          available_now: bool = False, interval_ms: int = BATCH_MS) -> StreamingQuery:
+    """Archive each arrival window's feed lines to ``<prefix>_<batch_ms>/result.txt``.
+
+    Every window that received records gets its folder, with an empty text
+    file when it produced no lines; a replayed micro-batch overwrites its own
+    windows.
+    """
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = spread(batch).persist()
+        lines = feed_rows(rows, interval_ms).select("batch_ms", "line").persist()
+        windows = rows.select(batch_window(F.col("arrival_ts"), interval_ms).alias("batch_ms"))
+        for window in _windows_in(windows):
+            (lines.where(F.col("batch_ms") == window).select("line").coalesce(1)
+             .write.mode("overwrite").text(f"{prefix}_{window}/result.txt"))
+        lines.unpersist()
+        rows.unpersist()
+
+    writer = records.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime=f"{trigger_seconds} seconds")
+    return writer.start()

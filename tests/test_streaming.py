@@ -85,3 +85,30 @@ def test_live_feed_replay_matches_partials(spark, data_root):
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.select(*got.columns).collect()),
                                                                  key=repr)
     assert got.where(F.col("line").isNull()).count() == 0
+
+
+def test_per_window_folders(spark, tmp_path):
+    import datetime as dt
+    import os
+    base = dt.datetime(2026, 3, 2, 10, 0, tzinfo=dt.timezone.utc)
+    rows = [("trace-events", 0, 0, base, "h", _msg(1000, 1010)),
+            ("trace-events", 0, 1, base + dt.timedelta(milliseconds=500), "h", _msg(1100, 1130)),
+            ("trace-events", 0, 2, base + dt.timedelta(seconds=2), "h", "junk"),
+            ("trace-events", 0, 3, base + dt.timedelta(seconds=4), "h", _msg(1500, 1560))]
+    schema = "topic string, partition int, offset long, arrival_ts timestamp, key string, value string"
+    src = str(tmp_path / "src")
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(src)
+    t0 = int(base.timestamp() * 1000)
+    stream = spark.readStream.schema(schema).parquet(src)
+    live.start_report_files(stream, str(tmp_path / "out"), str(tmp_path / "ck1"), available_now=True).awaitTermination()
+    stream = spark.readStream.schema(schema).parquet(src)
+    live.start_feed_text_files(stream, str(tmp_path / "feed"), str(tmp_path / "ck2"),
+                               available_now=True).awaitTermination()
+    assert sorted(os.listdir(tmp_path)) == sorted(["src", "ck1", "ck2", f"out_{t0}", f"out_{t0 + 4000}",
+                                                   f"feed_{t0}", f"feed_{t0 + 2000}", f"feed_{t0 + 4000}"])
+    first = [r[0] for r in spark.read.text(str(tmp_path / f"out_{t0}")).collect()]
+    assert first == ["(1, Request URI = /a, Total Number of Requests = 2, Total Time Taken = 40, "
+                     "Average Time Taken for Each Request = 20.0)"]
+    assert spark.read.text(str(tmp_path / f"feed_{t0 + 2000}/result.txt")).count() == 0
+    assert [r[0] for r in spark.read.text(str(tmp_path / f"feed_{t0 + 4000}/result.txt")).collect()] == \
+        ["1,/a,60,60,1,60"]
