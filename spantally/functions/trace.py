@@ -145,66 +145,64 @@ _TYPED_SQL = f"""transform(_trace_texts, t -> transform(array(IF(t.typ IN ({_TYP
   'http_status', IF(k IN ('SS', 'CR'), t.status_text, NULL),
   'exception_any', IF(k IN ('SS', 'CR'), t.exc_text, NULL)))[0])"""
 
-# Step 5: each closer's opener, as an array index: the latest earlier SR for an
-# SS, the latest earlier CS of equal sequence text for a CR.
-_OPEN_SQL = """transform(_trace_typed, e -> named_struct('e', e, 'open_pos', CASE
+# Step 5: each closer's opener: the latest earlier SR for an SS, the latest
+# earlier CS of equal sequence text for a CR; with the opener's row and the
+# duration, each computed once per closer.
+_OPEN_SQL = """transform(_trace_typed, e -> transform(array(CASE
   WHEN e.type = 'SS' THEN aggregate(_trace_typed, CAST(NULL AS INT),
          (acc, o) -> IF(o.type = 'SR' AND o.pos < e.pos, o.pos, acc))
   WHEN e.type = 'CR' THEN aggregate(_trace_typed, CAST(NULL AS INT),
          (acc, o) -> IF(o.type = 'CS' AND o.pos < e.pos AND o.sequence = e.sequence, o.pos, acc))
-  END))"""
+  END), p -> transform(array(IF(p IS NULL, NULL, _trace_typed[p])), op -> named_struct(
+    'e', e, 'open_pos', p, 'op', op, 'duration', try_subtract(e.timestamp_ms, op.timestamp_ms)))[0])[0])"""
 
 
 def _checked_sql(server_uri: str) -> str:
-    """Step 6: opener fields, span fields of closers and each annotation's fault reason, in check order."""
+    """Step 6: span fields of closers and each annotation's fault reason, in check order."""
     if server_uri == SERVER_URI_PATH_QUERY:
-        sr_uri_missing = "NOT e.has_path OR NOT e.has_query"
-        server_uri_sql = "concat(coalesce(op.request_path, 'null'), '?', coalesce(op.request_query, 'null'))"
+        sr_uri_missing = "NOT w.e.has_path OR NOT w.e.has_query"
+        server_uri_sql = "concat(coalesce(w.op.request_path, 'null'), '?', coalesce(w.op.request_query, 'null'))"
     else:
-        sr_uri_missing = "NOT e.has_path"
-        server_uri_sql = "op.request_path"
-    return f"""transform(_trace_open, w -> transform(array(named_struct(
-        'e', w.e, 'open_pos', w.open_pos,
-        'op', IF(w.open_pos IS NULL, NULL, _trace_open[w.open_pos].e))), z0 -> transform(array(named_struct(
-        'e', z0.e, 'open_pos', z0.open_pos, 'op', z0.op,
-        'duration', try_subtract(z0.e.timestamp_ms, z0.op.timestamp_ms))), z -> transform(array(z.e), e ->
-      transform(array(z.op), op -> named_struct(
-        'pos', e.pos,
-        'type', e.type,
-        'timestamp_ms', e.timestamp_ms,
-        'sequence', e.sequence,
-        'request_path', e.request_path,
-        'request_query', e.request_query,
-        'service_uri', e.service_uri,
-        'http_status', e.http_status,
-        'exception_message', IF(e.http_status = 'null', e.exception_any, NULL),
+        sr_uri_missing = "NOT w.e.has_path"
+        server_uri_sql = "w.op.request_path"
+    return f"""transform(_trace_open, w -> named_struct(
+        'pos', w.e.pos,
+        'type', w.e.type,
+        'timestamp_ms', w.e.timestamp_ms,
+        'sequence', w.e.sequence,
+        'request_path', w.e.request_path,
+        'request_query', w.e.request_query,
+        'service_uri', w.e.service_uri,
+        'http_status', w.e.http_status,
+        'exception_message', IF(w.e.http_status = 'null', w.e.exception_any, NULL),
         'reason', CASE
-          WHEN e.bad_type THEN 'bad_type'
-          WHEN e.type = 'SR' THEN CASE
-            WHEN e.timestamp_ms IS NULL THEN 'bad_timestamp'
+          WHEN w.e.bad_type THEN 'bad_type'
+          WHEN w.e.type = 'SR' THEN CASE
+            WHEN w.e.timestamp_ms IS NULL THEN 'bad_timestamp'
             WHEN {sr_uri_missing} THEN 'missing_uri' END
-          WHEN e.type = 'SS' THEN CASE
-            WHEN z.open_pos IS NULL THEN 'unmatched_close'
-            WHEN e.timestamp_ms IS NULL OR z.duration IS NULL THEN 'bad_timestamp'
-            WHEN e.http_status IS NULL THEN 'missing_status'
-            WHEN e.http_status = 'null' AND e.exception_any IS NULL THEN 'missing_exception' END
-          WHEN e.type = 'CS' THEN CASE
-            WHEN e.sequence IS NULL THEN 'missing_sequence'
-            WHEN e.timestamp_ms IS NULL THEN 'bad_timestamp' END
-          WHEN e.type = 'CR' THEN CASE
-            WHEN e.sequence IS NULL THEN 'missing_sequence'
-            WHEN z.open_pos IS NULL THEN 'unmatched_close'
-            WHEN e.timestamp_ms IS NULL OR z.duration IS NULL THEN 'bad_timestamp'
-            WHEN NOT e.has_uri THEN 'missing_uri'
-            WHEN e.http_status IS NULL THEN 'missing_status'
-            WHEN e.http_status = 'null' AND e.exception_any IS NULL THEN 'missing_exception' END
+          WHEN w.e.type = 'SS' THEN CASE
+            WHEN w.open_pos IS NULL THEN 'unmatched_close'
+            WHEN w.e.timestamp_ms IS NULL OR w.duration IS NULL THEN 'bad_timestamp'
+            WHEN w.e.http_status IS NULL THEN 'missing_status'
+            WHEN w.e.http_status = 'null' AND w.e.exception_any IS NULL THEN 'missing_exception' END
+          WHEN w.e.type = 'CS' THEN CASE
+            WHEN w.e.sequence IS NULL THEN 'missing_sequence'
+            WHEN w.e.timestamp_ms IS NULL THEN 'bad_timestamp' END
+          WHEN w.e.type = 'CR' THEN CASE
+            WHEN w.e.sequence IS NULL THEN 'missing_sequence'
+            WHEN w.open_pos IS NULL THEN 'unmatched_close'
+            WHEN w.e.timestamp_ms IS NULL OR w.duration IS NULL THEN 'bad_timestamp'
+            WHEN NOT w.e.has_uri THEN 'missing_uri'
+            WHEN w.e.http_status IS NULL THEN 'missing_status'
+            WHEN w.e.http_status = 'null' AND w.e.exception_any IS NULL THEN 'missing_exception' END
           END,
-        'open_pos', z.open_pos,
-        'start_ms', op.timestamp_ms,
-        'duration_ms', z.duration,
-        'kind', CASE e.type WHEN 'SS' THEN 'server' WHEN 'CR' THEN 'client' END,
-        'label', CASE e.type WHEN 'SS' THEN '{SERVER_LABEL}' WHEN 'CR' THEN concat('{CLIENT_LABEL_PREFIX}', e.sequence) END,
-        'uri', CASE e.type WHEN 'SS' THEN {server_uri_sql} WHEN 'CR' THEN e.service_uri END))[0])[0])[0])[0])"""
+        'open_pos', w.open_pos,
+        'start_ms', w.op.timestamp_ms,
+        'duration_ms', w.duration,
+        'kind', CASE w.e.type WHEN 'SS' THEN 'server' WHEN 'CR' THEN 'client' END,
+        'label', CASE w.e.type WHEN 'SS' THEN '{SERVER_LABEL}'
+                 WHEN 'CR' THEN concat('{CLIENT_LABEL_PREFIX}', w.e.sequence) END,
+        'uri', CASE w.e.type WHEN 'SS' THEN {server_uri_sql} WHEN 'CR' THEN w.e.service_uri END))"""
 
 
 _FAULT_SQL = """CASE
