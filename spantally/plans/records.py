@@ -359,3 +359,13 @@ SELECT g.group_id, p.partition, c.committed_offset, p.log_end,
        CASE WHEN c.committed_offset IS NULL THEN p.n ELSE greatest(p.log_end - c.committed_offset, 0) END AS lag
 FROM g CROSS JOIN p LEFT JOIN c ON c.group_id = g.group_id AND c.partition = p.partition
 """
+
+
+def fault_position_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where in the annotation array messages fail: faulted distinct records per reason and position.
+
+    Message-level faults have a null position.  A reason concentrated at one
+    position points at one producer bug.
+    """
+    from spantally.plans.topic import trace_errors
+    return trace_errors(spark, data_dir).groupBy("reason", "error_pos").agg(F.count(F.lit(1)).alias("records"))

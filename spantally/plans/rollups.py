@@ -221,3 +221,12 @@ def host_latency_outliers(spark: SparkSession, data_dir: str, min_requests: int
     out = fleet.where((F.col("requests") >= min_requests) & (F.col("fleet_mean_ms") > 0)
                       & (F.col("mean_ms") > factor * F.col("fleet_mean_ms")))
     return out.withColumn("ratio", F.col("mean_ms") / F.col("fleet_mean_ms"))
+
+
+def host_latency_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Server latency summaries per emitting host and minute, to compare producers side by side.
+
+    Every topic row counts; a null key (keyless producer) is one host.
+    """
+    spans = _server_minutes(spark, data_dir, extra_cols=("key",))
+    return with_mean(latency_stats(spans, ("minute_second", "key")))

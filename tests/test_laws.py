@@ -118,3 +118,12 @@ def test_resume_and_replay_read_log_positions(spark, data_root):
     assert records.replay_from_time(spark, d, start_ts="2000-01-01 00:00:00").count() == \
         topic.latency_stats_batch(spark, d).count()
     random.seed(1)
+
+
+def test_host_stats_and_fault_positions_add_up(spark, data_root):
+    d = f"{data_root}/odd"
+    hosts = rollups.host_latency_stats(spark, d).agg(F.sum("num_samples")).collect()[0][0]
+    servers = topic.topic_spans(spark, d, dedupe=False, kinds=("server",)).count()
+    assert hosts == servers
+    positions = records.fault_position_profile(spark, d).agg(F.sum("records")).collect()[0][0]
+    assert positions == topic.trace_errors(spark, d).count()
