@@ -230,3 +230,14 @@ def host_latency_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     spans = _server_minutes(spark, data_dir, extra_cols=("key",))
     return with_mean(latency_stats(spans, ("minute_second", "key")))
+
+
+def span_label_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latency per hour and client call label (``CS/CR <sequence>``), to see which call slot of a request is slow.
+
+    Every topic row counts; all client spans count, not only the last closed
+    per second and URI, so repeated calls in one slot are all seen.
+    """
+    spans = topic_spans(spark, data_dir, dedupe=False, kinds=("client",))
+    spans = spans.select(hour_of(F.col("epoch_second")).alias("hour_second"), "label", "duration_ms")
+    return with_mean(latency_stats(spans, ("hour_second", "label")))

@@ -127,3 +127,9 @@ def test_host_stats_and_fault_positions_add_up(spark, data_root):
     assert hosts == servers
     positions = records.fault_position_profile(spark, d).agg(F.sum("records")).collect()[0][0]
     assert positions == topic.trace_errors(spark, d).count()
+
+
+def test_label_stats_count_every_client_span(spark, data_root):
+    d = f"{data_root}/odd"
+    labels = rollups.span_label_stats(spark, d).agg(F.sum("num_samples")).collect()[0][0]
+    assert labels == topic.topic_spans(spark, d, dedupe=False, kinds=("client",)).count()
