@@ -12,11 +12,18 @@ from pyspark.sql import functions as F
 from spantally.llm.bpe_chunks import encode_decode
 from spantally.llm.exact_copies import exact_copies
 from spantally.llm.long_repeats import without_repeats
+from spantally.llm.near_copies import near_copies
+from spantally.llm.near_vectors import near_vectors
 from spantally.llm.packing import pack
+from spantally.llm.passage_copies import repeated_passages
+from spantally.llm.resharding import reshard
 from spantally.llm.rows import documents
 from spantally.llm.token_counts import token_counts as count_tokens
 from spantally.llm.tokens import tokenizer_path
 from spantally.llm.toxicity import fit, held_out, toxicity
+from spantally.sources.storage import fresh_dir
+
+SHARDS = 8
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +58,26 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document the one that stays of its exact copies."""
     return exact_copies(documents(spark, data_dir))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of documents whose five-word sequences agree to 80 % or more."""
+    return near_copies(documents(spark, data_dir))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of embeddings with a cosine of 0.9 or more."""
+    return near_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of every document that a document with a smaller id holds too."""
+    return repeated_passages(documents(spark, data_dir))
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Even out documents that were sharded by source: shards of nearly equal bytes, moving as few as can be."""
+    by_source = F.pmod(F.crc32(F.coalesce("source", F.lit(""))), F.lit(SHARDS))
+    placed = reshard(documents(spark, data_dir), by_source, [1.0] * SHARDS, fresh_dir(spark, "shards"))
+    return placed.select("row.doc_id", "size", F.crc32(F.coalesce("row.text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"),
+                         F.col("shard").cast("int"), F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"), "previous_shard")

@@ -65,9 +65,7 @@ class Encoder:
     def encode(self, text: str) -> np.ndarray:
         if len(text) >= 10000 and LONG_SPACE.search(text):
             return np.array(self._library.encode(text, add_special_tokens=False).ids, "<u4")
-        if any(t in text for t in self.special):
-            return np.array(self._model.encode(text, allowed_special="all"), "<u4")
-        return np.array(self._model.encode_ordinary(text), "<u4")
+        return self._model.encode_to_numpy(text, allowed_special="all")
 
     def decode_bytes(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.pieces.__getitem__, ids.tolist()))
