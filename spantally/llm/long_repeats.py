@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +37,8 @@ BLOCK = 1 << 20
 #: A place is start << 32 | version << 8 | strings in the run; the version tells rows with one id but other texts apart.
 VERSION_BITS = 24
 SIGN = np.uint64(1 << 63)
+#: From the place of a string to that of the next one.
+STRING = np.uint64(1 << 32)
 PACKED = "slice int, first binary, second binary, doc binary, place binary"
 
 
@@ -99,74 +102,111 @@ class IndexFamily:
         return entries[3:, np.append(next_same, False) | np.append(False, next_same)]
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Equal bytes of all values together, which compress well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(value: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(value.as_buffer(), np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+
+
 def dealt(entries: list[tuple[np.ndarray, ...]], parts: int) -> Iterator[pa.RecordBatch]:
-    """Pack a task's entries by slice of the index.  Repeats within the task are settled here and travel without hashes."""
+    """Pack a task's entries by slice of the index.
+
+    Repeats within the task are settled here and travel without hashes.
+    Neighbouring strings of one run share a place, so single strings travel as their second hash alone.
+    """
     if not entries:
         return
     family = IndexFamily()
-    doc, place = family.add(*(np.concatenate(c) for c in zip(*entries)))
+    doc, at = family.add(*(np.concatenate(c) for c in zip(*entries)))
     none = np.empty(0, np.uint64)
-    rows = [(i, none, none, doc[i::parts], place[i::parts]) for i in range(min(parts, len(doc)))]
-    for level in family.levels:
-        part = (level[1] % np.uint64(parts)).astype(np.int64)
-        order = np.argsort(part, kind="stable")
-        borders = np.searchsorted(part[order], np.arange(parts + 1))
-        rows += [(i, *level[1:, order[a:b]]) for i, (a, b) in enumerate(zip(borders, borders[1:])) if a < b]
+    rows = [(i, none, none, doc[i::parts], at[i::parts]) for i in range(min(parts, len(doc)))]
+    _, first, second, doc, at = np.concatenate([np.empty((5, 0), np.uint64), *family.levels], axis=1)
+    part = first % np.uint64(parts)
+    order = np.lexsort((at, doc, part))
+    part, first, second, doc, at = (c[order] for c in (part, first, second, doc, at))
+    follows = (first[1:] == first[:-1]) & (doc[1:] == doc[:-1]) & (at[1:] == at[:-1] + STRING)
+    heads = np.flatnonzero(np.append(True, ~follows)) if len(at) else np.empty(0, np.int64)
+    at = at[heads] + np.diff(np.append(heads, len(second))).astype(np.uint64) - np.uint64(1)
+    borders = np.searchsorted(part[heads], np.arange(parts + 1).astype(np.uint64))
+    ends = np.append(heads, len(second))[borders]
+    rows += [(i, first[heads[a:b]], second[c:d], doc[heads[a:b]], at[a:b])
+             for i, (a, b, c, d) in enumerate(zip(borders, borders[1:], ends, ends[1:])) if a < b]
     yield pa.RecordBatch.from_arrays(
-        [pa.array([r[0] for r in rows], pa.int32()), *(pa.array([r[c].tobytes() for r in rows], pa.binary()) for c in range(1, 5))],
+        [pa.array([r[0] for r in rows], pa.int32()), *(pa.array([packed(np.ascontiguousarray(r[c])) for r in rows], pa.binary()) for c in range(1, 5))],
         names=["slice", "first", "second", "doc", "place"])
 
 
-def scanned(packed: DataFrame, with_alike: bool) -> DataFrame:
-    """Run the slices through their index families: id, place, repeated."""
+def scanned(dealt_out: DataFrame, whole_runs: bool) -> DataFrame:
+    """Run the slices through their index families: id, place, repeated.
+
+    For whole runs, those that share an anchor with others come back too, as not repeated.
+    """
     def found(pairs: np.ndarray, repeated: bool) -> pa.RecordBatch:
         return pa.RecordBatch.from_pydict({"id": (pairs[0] ^ SIGN).view(np.int64), "place": pairs[1].view(np.int64),
                                            "repeated": np.full(pairs.shape[1], repeated)})
 
+    def strings(first: np.ndarray, second: np.ndarray, doc: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Give each string of a run its own place again."""
+        count = (at & np.uint64(255)).astype(np.int64)
+        nth = (np.arange(len(second)) - np.repeat(np.cumsum(count) - count, count)).astype(np.uint64)
+        at = np.repeat(at & ~np.uint64(255) | np.uint64(1), count) + nth * STRING
+        return np.repeat(first, count), second, np.repeat(doc, count), at
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         family = IndexFamily()
         for batch in batches:
             entries, settled = [], []
             for row in zip(*(batch[c] for c in ("first", "second", "doc", "place"))):
-                arrays = [np.frombuffer(v.as_buffer(), np.uint64) for v in row]
-                (entries if len(arrays[0]) else settled).append(arrays)
+                arrays = tuple(map(unpacked, row))
+                if len(arrays[0]):
+                    entries.append(arrays if whole_runs else strings(*arrays))
+                else:
+                    settled.append(arrays[2:])
             if settled:
-                yield found(np.stack([np.concatenate(c) for c in list(zip(*settled))[2:]]), True)
+                yield found(np.stack([np.concatenate(c) for c in zip(*settled)]), True)
             if entries:
                 yield found(family.add(*(np.concatenate(c) for c in zip(*entries))), True)
-        if with_alike:
+        if whole_runs:
             yield found(family.alike(), False)
 
-    return packed.repartition("slice").mapInArrow(scan, "id long, place long, repeated boolean")
+    return dealt_out.repartition("slice").mapInArrow(scan, "id long, place long, repeated boolean")
 
 
 def repeated_places(texts: DataFrame, length: int) -> DataFrame:
-    """For texts (id, version, text) with repeated strings: id, version, places of all runs whose strings occur earlier."""
+    """For texts (id, version, row with a text) with repeated strings: id, version, places of all runs whose strings occur earlier."""
     parts = slices(texts.sparkSession)
 
-    def whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(batch: pa.RecordBatch, *more: str) -> Iterator[tuple]:
+        column = pc.struct_field(batch["row"], "text")
+        return zip(*(c.to_pylist() for c in (batch["id"], batch["version"], column, *(batch[m] for m in more))))
+
+    def all_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             entries = []
-            for doc, version, text in zip(*(batch[c].to_pylist() for c in ("id", "version", "text"))):
-                for first, second, start, count in runs(text.encode(), length):
+            for doc, version, text in rows(batch):
+                for first, second, start, count in runs((text or "").encode(), length):
                     entries.append((first, second, np.full(len(start), doc, np.int64).view(np.uint64) ^ SIGN, place(start, version, count)))
             yield from dealt(entries, parts)
 
     def single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             entries = []
-            for doc, version, text, places in zip(*(batch[c].to_pylist() for c in ("id", "version", "text", "alike"))):
-                data = np.frombuffer(text.encode(), np.uint8)
-                at = np.array(places, np.int64).view(np.uint64)
-                count = (at & np.uint64(255)).astype(np.int64)
-                start = np.repeat((at >> np.uint64(32)).astype(np.int64), count)
-                start += np.arange(len(start)) - np.repeat(np.cumsum(count) - count, count)
-                entries.append((gram_hashes(data, length)[start], gram_hashes(data, length, 0xC2B2AE3D27D4EB4F)[start],
-                                np.full(len(start), doc, np.int64).view(np.uint64) ^ SIGN, place(start, version, np.ones(len(start)))))
+            for doc, version, text, places in rows(batch, "alike"):
+                wanted = np.array(places, np.int64).view(np.uint64) >> np.uint64(32)
+                strings = gram_hashes(np.frombuffer(text.encode(), np.uint8), length)
+                for first, _, start, count in runs(text.encode(), length):
+                    chosen = np.isin(start, wanted.astype(np.int64))
+                    first, start, count = first[chosen], start[chosen], count[chosen]
+                    each = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+                    entries.append((np.repeat(first, count), strings[each], np.full(len(each), doc, np.int64).view(np.uint64) ^ SIGN,
+                                    place(each, version, np.ones(len(each)))))
             yield from dealt(entries, parts)
 
-    version = (F.shiftright("place", 8).bitwiseAND(2**VERSION_BITS - 1)).alias("version")
-    marked = (scanned(texts.mapInArrow(whole_runs, PACKED), True).groupBy("id", version)
+    version = (F.shiftright("place", 8).bitwiseAND(2**VERSION_BITS - 1)).cast("int").alias("version")
+    marked = (scanned(texts.mapInArrow(all_runs, PACKED), True).groupBy("id", version)
               .agg(F.collect_list(F.when(F.col("repeated"), F.col("place"))).alias("places"),
                    F.collect_list(F.when(~F.col("repeated"), F.col("place"))).alias("alike")).checkpoint())
     unsure = texts.join(marked.where(F.size("alike") > 0).select("id", "version", "alike"), ["id", "version"])
@@ -187,7 +227,9 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     version = F.xxhash64(text_of()).bitwiseAND(2**VERSION_BITS - 1).cast("int").alias("version")
-    places = repeated_places(docs.select(id_of().alias("id"), version, text_of().alias("text")), length)
+    # Both joins read the same columns, so that texts are shuffled once.
+    texts = docs.select(id_of().alias("id"), version, F.struct("*").alias("row"))
+    places = repeated_places(texts, length)
 
     @F.udf("struct<kept: binary, n_bytes: long, n_removed: long, n_spans: long>", useArrow=True)
     def cut(text: str, places: list[int] | None) -> tuple[bytes, int, int, int]:
@@ -202,6 +244,5 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         spans = int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1]))
         return np.frombuffer(data, np.uint8)[~gone].tobytes(), len(data), int(gone.sum()), spans
 
-    return (docs.select(F.struct("*").alias("row"), id_of().alias("id"), version, text_of().alias("text"))
-            .join(places, ["id", "version"], "left")
-            .select("row", cut("text", "places").alias("cut")).select("row", "cut.*"))
+    return (texts.join(places, ["id", "version"], "left")
+            .select("row", cut(text_of("row.text"), "places").alias("cut")).select("row", "cut.*"))

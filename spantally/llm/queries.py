@@ -46,7 +46,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def long_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without strings of 100 bytes that occur earlier."""
-    return without_repeats(documents(spark, data_dir)).select(
+    return without_repeats(documents(spark, data_dir).select("doc_id", "text")).select(
         "row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
