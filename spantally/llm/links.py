@@ -40,12 +40,13 @@ def components(edges: DataFrame) -> DataFrame:
     return edges.union(edges.select("b", "b").distinct()).toDF("id", "component")
 
 
-def tiled(rows: DataFrame) -> DataFrame:
+def tiled(rows: DataFrame, members: DataFrame) -> DataFrame:
     """Deal ``rows`` (group, id, ...) into pairs of tiles (group, one, other) that hold each two rows of a group together.
 
-    ``tile`` says which of the two a row belongs to.  Groups of one row are left out.
+    ``tile`` says which of the two a row belongs to.  ``members`` has the groups of all rows, from which they
+    are counted.  Groups of one row are left out.
     """
-    sizes = rows.groupBy("group").count().where("count > 1")
+    sizes = members.groupBy("group").count().where("count > 1")
     tiles = F.ceil(F.col("count") / TILE).cast("int")
     return (rows.join(sizes, "group").withColumn("tiles", tiles).withColumn("tile", F.pmod(F.xxhash64("id"), "tiles").cast("int"))
             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
@@ -84,9 +85,10 @@ def joined(linked: np.ndarray) -> np.ndarray:
         label = new
 
 
-def links(rows: DataFrame, similar: Callable[[list], np.ndarray]) -> DataFrame:
+def links(rows: DataFrame, members: DataFrame, similar: Callable[[list], np.ndarray]) -> DataFrame:
     """Compare all rows (group, id, weight, value) of a group: id, n_links, reaches.
 
+    ``members`` repeats the column ``group`` of ``rows`` without their values.
     ``similar`` gets the values of some rows and returns their matrix of links.
     ``n_links`` sums the weights of the rows linked to a row; a row comes back
     once for each pair of tiles it was in.  ``reaches`` is an id of its component.
@@ -113,6 +115,6 @@ def links(rows: DataFrame, similar: Callable[[list], np.ndarray]) -> DataFrame:
         if ids:
             yield pa.RecordBatch.from_pydict({"id": np.concatenate(ids), "n_links": np.concatenate(counts), "reaches": np.concatenate(firsts)})
 
-    return (tiled(rows).select("group", "one", "other", "tile", "id", "weight", "value")
+    return (tiled(rows, members).select("group", "one", "other", "tile", "id", "weight", "value")
             .repartition("group", "one", "other").sortWithinPartitions("group", "one", "other")
             .mapInArrow(compare, "id long, n_links long, reaches long"))

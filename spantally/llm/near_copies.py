@@ -116,7 +116,7 @@ def near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8, trees:
     members = blocks.withColumnRenamed("component", "group").join(distinct.select("id", "name", "weight"), "id")
     # Rows that share a doc_id may differ in text; each set is compared under the id that names it.
     sets = (texts.join(members.select("id", "group", "weight"), "id").select("id", "group", "weight", grams("text").alias("value")).distinct())
-    found = links(sets, jaccard(threshold)).checkpoint()
+    found = links(sets, members, jaccard(threshold)).checkpoint()
     parts = components(found.select(F.col("id").alias("a"), F.col("reaches").alias("b")))
     counts = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     classes = (distinct.select("name", "id", "weight").join(parts, "id", "left").join(counts, "id", "left")

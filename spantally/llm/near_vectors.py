@@ -87,11 +87,11 @@ def near_vectors(table: DataFrame, threshold: float = 0.9, tables: int = 8) -> D
                 yield pa.RecordBatch.from_arrays([part["id"], pa.array((keys * 65536 + size).tolist(), pa.list_(pa.int64()))], names=["id", "keys"])
 
     keys = distinct.select("id", "value", F.size("value").alias("size")).mapInArrow(keyed, "id long, keys array<long>")
-    met = (keys.select("id", F.explode("keys").alias("group")).join(distinct, "id"))
-    found = links(met, alike(threshold)).select(F.col("id").alias("a"), F.col("reaches").alias("b"))
+    met = keys.select("id", F.explode("keys").alias("group"))
+    found = links(met.join(distinct, "id"), met, alike(threshold)).select(F.col("id").alias("a"), F.col("reaches").alias("b"))
     parts = components(found)
-    inside = parts.withColumnRenamed("component", "group").join(distinct, "id")
-    counts = links(inside, alike(threshold)).groupBy("id").agg(F.sum("n_links").alias("n_links"))
+    inside = parts.withColumnRenamed("component", "group")
+    counts = links(inside.join(distinct, "id"), inside, alike(threshold)).groupBy("id").agg(F.sum("n_links").alias("n_links"))
     classes = (distinct.join(parts, "id", "left").join(counts, "id", "left")
                .select("value", F.coalesce("component", "id").alias("component"),
                        (F.coalesce("n_links", F.lit(0)) + F.col("weight") - 1).alias("n_links")))

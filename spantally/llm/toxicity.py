@@ -10,16 +10,14 @@ sentences can then be pointed out.
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spantally.llm.rows import text_of
+from spantally.sources.storage import ensure_checkpoint_dir
 
 SENTENCE = re.compile(r"[^.!?\n]+[.!?\n]*")
 WORD = re.compile(r"[^\W\d_]+")
@@ -58,53 +56,64 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(True))
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample: int = 6000, least: int = 10, steps: int = 150) -> Model:
+def fit(docs: DataFrame, labels: DataFrame, sample: int = 3000, least: int = 10, steps: int = 150) -> Model:
     """Learn from at most ``sample`` labelled documents, half of them toxic where there are enough.
 
     The sample is drawn by a hash of the id from all labelled documents that are
     not held out.  Words in fewer than ``least`` sampled documents take no part.
     Without documents of both labels the model calls nothing toxic.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     usable = (labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out())
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     chosen = [usable.where(F.col("toxic") == t).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample // 2) for t in (0, 1)]
-
-    @F.udf("array<array<string>>", useArrow=True)
-    def words(text: str) -> list[list[str]]:
-        return [s for s in (sorted(features(part)) for part in SENTENCE.findall(text)) if s]
-
     # The chosen ids are at most ``sample`` rows.
     picked = (docs.select("doc_id", text_of().alias("text"))
-              .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-              .select("toxic", words("text").alias("sentences")).toPandas())
-    if picked["toxic"].nunique() < 2:
-        return Model({}, -20.0)
-    return train(picked["sentences"].tolist(), picked["toxic"].to_numpy(float), least, steps)
+              .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("toxic", "text").checkpoint())
+
+    @F.udf("array<string>", useArrow=True)
+    def words(text: str) -> list[str]:
+        return list(features(text))
+
+    common = picked.select(F.explode(words("text")).alias("word")).groupBy("word").count().where(F.col("count") >= least)
+    number = {r["word"]: i for i, r in enumerate(common.orderBy("word").collect())}
 
+    @F.udf("struct<sentence: binary, word: binary>", useArrow=True)
+    def numbered(text: str) -> tuple[bytes, bytes]:
+        """The words of the text as numbers, and the sentence each stands in."""
+        found = [(i, number[w]) for i, s in enumerate(SENTENCE.findall(text)) for w in features(s) if w in number]
+        return tuple(np.array(c, np.int32).tobytes() for c in zip(*found)) if found else (b"", b"")
 
-def train(documents: list[list[list[str]]], toxic: np.ndarray, least: int, steps: int) -> Model:
-    """Maximise the noisy-or likelihood of the document labels with Adam and a small weight decay."""
-    seen = Counter(w for d in documents for w in {w for s in d for w in s})
-    number = {w: i for i, w in enumerate(sorted(w for w, n in seen.items() if n >= least))}
-    rows = [(d, s, number[w]) for d, doc in enumerate(documents) for s, words in enumerate(doc) for w in words if w in number]
-    if not rows:
+    rows = picked.select("toxic", numbered("text").alias("found")).select("toxic", "found.*").collect()
+    toxic = np.array([r["toxic"] for r in rows], float)
+    if not number or not 0 < toxic.sum() < len(toxic):
         return Model({}, -20.0)
-    docs, sentence, words = np.array(rows).T
-    _, first, sentence = np.unique(docs * (sentence.max() + 1) + sentence, return_index=True, return_inverse=True)
-    owner, n = docs[first], len(first)
+    inside, word = (np.concatenate([np.frombuffer(r[c], np.int32) for r in rows]) for c in ("sentence", "word"))
+    owner = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r["word"]) // 4 for r in rows])
+    weights = train(owner, inside, word, toxic, len(number), steps)
+    return Model({w: float(weights[i]) for w, i in number.items() if abs(weights[i]) > 0.05}, float(weights[-1]))
+
+
+def train(owner: np.ndarray, inside: np.ndarray, word: np.ndarray, toxic: np.ndarray, words: int, steps: int) -> np.ndarray:
+    """Word weights and bias that maximise the noisy-or likelihood of the labels, by Adam with a small penalty on weights.
+
+    ``owner``, ``inside`` and ``word`` give the document, sentence and number of each word; a sentence's words follow each other.
+    """
+    starts = np.append(True, (owner[1:] != owner[:-1]) | (inside[1:] != inside[:-1]))
+    sentence, n = np.cumsum(starts) - 1, int(starts.sum())
+    owner = owner[starts]
     balance = np.where(toxic == 1, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean())) / len(toxic)
-    x, mean, square = np.append(np.zeros(len(number)), -4.0), 0.0, 0.0
+    x, mean, square = np.append(np.zeros(words), -4.0), 0.0, 0.0
     for step in range(1, steps + 1):
-        z = np.bincount(sentence, x[words], n) + x[-1]
-        p = 1 / (1 + np.exp(-z))
+        z = np.bincount(sentence, x[word], n) + x[-1]
         clean = np.exp(-np.bincount(owner, np.logaddexp(0, z), len(toxic)))  # probability that no sentence is toxic
         pull = np.where(toxic == 1, -clean / np.maximum(1 - clean, 1e-9), 1.0) * balance
-        slope = p * pull[owner]
-        grad = np.append(np.bincount(words, slope[sentence], len(number)), slope.sum())
+        slope = pull[owner] / (1 + np.exp(-z))
+        grad = np.append(np.bincount(word, slope[sentence], words), slope.sum())
         grad[:-1] += 1e-4 * np.sign(x[:-1])
         mean, square = 0.9 * mean + 0.1 * grad, 0.99 * square + 0.01 * grad**2
         x = x - 0.15 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    return Model({w: float(x[i]) for w, i in number.items() if abs(x[i]) > 0.05}, float(x[-1]))
+    return x
 
 
 def toxicity(docs: DataFrame, model: Model) -> DataFrame:
