@@ -111,11 +111,11 @@ def unpacked(value: pa.Scalar) -> np.ndarray:
     return np.frombuffer(value.as_buffer(), np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
 
 
-def dealt(entries: list[tuple[np.ndarray, ...]], parts: int) -> Iterator[pa.RecordBatch]:
+def dealt(entries: list[tuple[np.ndarray, ...]], parts: int, whole_runs: bool) -> Iterator[pa.RecordBatch]:
     """Pack a task's entries by slice of the index.
 
-    Repeats within the task are settled here and travel without hashes.
-    Neighbouring strings of one run share a place, so single strings travel as their second hash alone.
+    Repeats within the task are settled here and travel without hashes.  Single
+    strings that follow each other in a run share a place, so most of them travel as their second hash alone.
     """
     if not entries:
         return
@@ -127,7 +127,7 @@ def dealt(entries: list[tuple[np.ndarray, ...]], parts: int) -> Iterator[pa.Reco
     part = first % np.uint64(parts)
     order = np.lexsort((at, doc, part))
     part, first, second, doc, at = (c[order] for c in (part, first, second, doc, at))
-    follows = (first[1:] == first[:-1]) & (doc[1:] == doc[:-1]) & (at[1:] == at[:-1] + STRING)
+    follows = (not whole_runs) & (first[1:] == first[:-1]) & (doc[1:] == doc[:-1]) & (at[1:] == at[:-1] + STRING)
     heads = np.flatnonzero(np.append(True, ~follows)) if len(at) else np.empty(0, np.int64)
     at = at[heads] + np.diff(np.append(heads, len(second))).astype(np.uint64) - np.uint64(1)
     borders = np.searchsorted(part[heads], np.arange(parts + 1).astype(np.uint64))
@@ -189,7 +189,7 @@ def repeated_places(texts: DataFrame, length: int) -> DataFrame:
             for doc, version, text in rows(batch):
                 for first, second, start, count in runs((text or "").encode(), length):
                     entries.append((first, second, np.full(len(start), doc, np.int64).view(np.uint64) ^ SIGN, place(start, version, count)))
-            yield from dealt(entries, parts)
+            yield from dealt(entries, parts, True)
 
     def single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -203,7 +203,7 @@ def repeated_places(texts: DataFrame, length: int) -> DataFrame:
                     each = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
                     entries.append((np.repeat(first, count), strings[each], np.full(len(each), doc, np.int64).view(np.uint64) ^ SIGN,
                                     place(each, version, np.ones(len(each)))))
-            yield from dealt(entries, parts)
+            yield from dealt(entries, parts, False)
 
     version = (F.shiftright("place", 8).bitwiseAND(2**VERSION_BITS - 1)).cast("int").alias("version")
     marked = (scanned(texts.mapInArrow(all_runs, PACKED), True).groupBy("id", version)

@@ -134,6 +134,13 @@ def test_long_repeats_against_all_strings(docs, texts):
     assert found == expected
 
 
+def test_long_repeats_in_texts_of_one_letter(spark):
+    """Neighbouring runs of such texts have equal anchors but end differently."""
+    rows = [(i, "z" * (150 + i) + end) for i, end in enumerate("abcdefghijklmnopqrst")]
+    found = {r.row.doc_id: r.n_removed for r in long_repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)).collect()}
+    assert found == {0: 149} | {i: 150 + i for i in range(1, 20)}
+
+
 def test_near_copies_against_all_pairs(docs, texts):
     sets = []
     for text in texts:
