@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from spantally.functions.formats import parse_stats_line
 from spantally.operators.stats import STAT_COLS, merge_aggs
-from spantally.operators.upsert import read_summary_table, upsert_summaries
+from spantally.operators.upsert import input_source, read_summary_table, upsert_summaries
 from spantally.plans.topic import latency_stats_batch
 from spantally.sources.storage import fresh_dir
-from spantally.sources.tables import RECORD_KEY, distinct_records, read_stat_lines
+from spantally.sources.tables import RECORD_KEY, distinct_records, read_stat_lines, read_table
 
 KEY = ["epoch_second", "uri"]
 
@@ -74,12 +74,14 @@ def reconcile_feed_vs_recomputed(spark: SparkSession, data_dir: str) -> DataFram
 def upsert_latency_table(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Seed a latency table from the consolidated feed, then upsert summaries recomputed from the topic.
 
-    Both steps are idempotent batches: rerunning either with the same batch id
-    changes nothing.
+    Each step is a batch named after the records it reads: running it again on
+    the same records changes nothing, and other records are added.
     """
     target = table_dir or fresh_dir(spark, "latency_table")
-    upsert_summaries(spark, target, consolidated_feed(spark, data_dir), batch_id="seed:stat_lines")
-    upsert_summaries(spark, target, latency_stats_batch(spark, data_dir), batch_id="recomputed:trace_records")
+    seed = input_source(read_table(spark, data_dir, "stat_lines"), "feed", [*RECORD_KEY, "arrival_ts"])
+    upsert_summaries(spark, target, consolidated_feed(spark, data_dir), seed)
+    topic = input_source(read_table(spark, data_dir, "trace_records"), "topic", [*RECORD_KEY, "arrival_ts"])
+    upsert_summaries(spark, target, latency_stats_batch(spark, data_dir), topic)
     return read_summary_table(spark, target)
 
 

@@ -23,6 +23,7 @@ from spantally.operators.stats import minute_of
 from spantally.plans.requests import request_fanout
 from spantally.plans.rollups import latency_by_minute
 from spantally.plans.topic import latency_stats_batch, topic_spans
+from spantally.sources.tables import read_table
 
 EWMA_ALPHA = 0.2
 
@@ -110,29 +111,33 @@ def uri_latency_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4,
         "uri", F.col("cluster").cast("int"), "spans", "p50_ms", "p90_ms", "p99_ms", "error_share", "alert_threshold_ms")
 
 
-def request_volume_forecast(spark: SparkSession, data_dir: str, history_minutes: int = 120) -> DataFrame:
-    """Forecast next-hour server request counts per URI from a least-squares trend of its last minutes.
+def request_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast server request counts per URI for the hour after the topic's last arrival, from a least-squares trend.
 
-    Per URI the last ``history_minutes`` minutes (missing minutes as zero) are
-    fitted with count = a + b * minute; the forecast sums the line over the 60
-    minutes after the last observed minute, floored at zero per minute.
+    A URI's history runs from the first minute it was requested to the common
+    end; minutes without requests count as zero.  The fitted line count = a +
+    b * minute is summed over the next 60 minutes, floored at zero per minute.
+    Requests that claim a time outside the topic's arrival period have a wrong
+    clock and take no part.
     """
     spans = topic_spans(spark, data_dir, dedupe=False, kinds=("server",)).where(F.col("uri").isNotNull())
-    counts = spans.groupBy("uri", minute_of(F.col("epoch_second")).alias("minute_second")).agg(
-        F.count(F.lit(1)).alias("requests"))
-    last = counts.groupBy("uri").agg(F.max("minute_second").alias("last_minute"))
-    window = last.select("uri", "last_minute", F.explode(F.sequence(
-        F.col("last_minute") - 60 * (history_minutes - 1), F.col("last_minute"), F.lit(60))).alias("minute_second"))
-    dense = window.join(counts, ["uri", "minute_second"], "left").fillna(0, ["requests"])
-    x = ((F.col("minute_second") - F.col("last_minute")) / 60).cast("double")
-    fit = dense.groupBy("uri", "last_minute").agg(
-        F.avg("requests").alias("mean_per_minute"), F.regr_slope(F.col("requests").cast("double"), x).alias("slope"),
-        F.regr_intercept(F.col("requests").cast("double"), x).alias("intercept"))
-    steps = F.sequence(F.lit(1), F.lit(60))
-    forecast = F.aggregate(steps, F.lit(0.0), lambda acc, h: acc + F.greatest(
-        F.lit(0.0), F.coalesce(F.col("intercept"), F.col("mean_per_minute")) + F.coalesce(F.col("slope"), F.lit(0.0)) * h))
-    return fit.select("uri", "last_minute", (F.col("last_minute") + 60).alias("forecast_start"),
-                      "mean_per_minute", F.col("slope").alias("trend_per_minute"),
+    arrival = minute_of(F.unix_seconds("arrival_ts"))
+    period = read_table(spark, data_dir, "trace_records").agg(F.min(arrival).alias("begin"), F.max(arrival).alias("end"))
+    counts = spans.groupBy("uri", minute_of(F.col("epoch_second")).alias("minute_second")).agg(F.count(F.lit(1)).alias("y"))
+    inside = counts.join(F.broadcast(period), F.col("minute_second").between(F.col("begin"), F.col("end")))
+    # Minutes are counted back from the common end, so the sums over all minutes of a history need no rows for the empty ones.
+    x = (F.col("minute_second") - F.col("end")) / 60
+    sums = inside.groupBy("uri", "end").agg((F.lit(1) - F.min(x)).alias("n"), F.sum("y").cast("double").alias("sy"),
+                                            F.sum(x * F.col("y")).alias("sxy"))
+    n, sy = F.col("n"), F.col("sy")
+    sx, sxx = -n * (n - 1) / 2, n * (n - 1) * (2 * n - 1) / 6
+    spread_x = n * sxx - sx * sx
+    fit = (sums.withColumn("slope", F.when(spread_x > 0, (n * F.col("sxy") - sx * sy) / spread_x))
+           .withColumn("level", (sy - F.coalesce("slope", F.lit(0.0)) * sx) / n))
+    forecast = F.aggregate(F.sequence(F.lit(1), F.lit(60)), F.lit(0.0), lambda total, minute: total + F.greatest(
+        F.lit(0.0), F.col("level") + F.coalesce("slope", F.lit(0.0)) * minute))
+    return fit.select("uri", F.col("end").alias("last_minute"), (F.col("end") + 60).alias("forecast_start"),
+                      (sy / n).alias("mean_per_minute"), F.col("slope").alias("trend_per_minute"),
                       forecast.alias("forecast_requests"))
 
 
@@ -150,21 +155,21 @@ def slow_request_classifier(spark: SparkSession, data_dir: str, threshold_ms: in
     """Predict whether a request exceeds ``threshold_ms`` from its route and fan-out.
 
     A logistic regression is trained on a fixed 80% of requests (by record
-    hash) and scored on the other 20%; the returned rows are the held-out
-    requests with their label, predicted probability and prediction.
+    hash); every request is scored, and ``held_out`` marks the other 20%, on
+    which the model can be judged.
     """
     rows = slow_request_features(spark, data_dir, threshold_ms)
     train = rows.where(F.abs(F.col("_fold")) < 8)
-    test = rows.where(F.abs(F.col("_fold")) >= 8)
     pipeline = Pipeline(stages=[
         FeatureHasher(inputCols=["route"], outputCol="_route_vec", numFeatures=1 << 12),
         VectorAssembler(inputCols=["_route_vec", "calls", "services"], outputCol="_features"),
         LogisticRegression(featuresCol="_features", labelCol="label", maxIter=50, regParam=0.01),
     ])
     model = pipeline.fit(train)
-    scored = model.transform(test)
+    scored = model.transform(rows)
     return scored.select("topic", "partition", "offset", "uri", "route", "calls", "services", "label",
-                         vector_to_array("probability")[1].alias("p_slow"), "prediction")
+                         vector_to_array("probability")[1].alias("p_slow"), "prediction",
+                         (F.abs(F.col("_fold")) >= 8).alias("held_out"))
 
 
 def exception_message_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

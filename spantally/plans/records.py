@@ -48,11 +48,14 @@ def fault_counts_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_lags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct records with an SR: event time (first SR timestamp) and arrival delay ``lag_ms``."""
+    """Distinct records with an SR: event time (first SR timestamp) and arrival delay ``lag_ms``.
+
+    The delay is null where it exceeds 64 bits.
+    """
     dec = _decoded_rows(spark, data_dir, ("arrival_ts", "key"))
     first_sr = F.expr(f"try_element_at(filter({ITEMS}, e -> e.type = 'SR'), 1).timestamp_ms")
     rows = explode_rows(dec, [*ID, "arrival_ts", "key"], F.array(first_sr), "event_ms").distinct()
-    return rows.withColumn("lag_ms", F.unix_millis("arrival_ts") - F.col("event_ms"))
+    return rows.withColumn("lag_ms", F.try_subtract(F.unix_millis("arrival_ts"), F.col("event_ms")))
 
 
 def stream_arrival_lag_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ _FANOUT_SQL = f"""transform(array(named_struct(
   'uri', m.s.uri,
   'server_ms', m.s.duration_ms,
   'num_client_spans', CAST(size(m.c) AS BIGINT),
-  'client_total_ms', aggregate(m.c, 0L, (acc, c) -> acc + c.duration_ms),
+  'client_total_ms', aggregate(m.c, 0L, (acc, c) -> try_add(acc, c.duration_ms)),
   'num_services', CAST(size(array_distinct(filter(transform(m.c, c -> c.uri), u -> u IS NOT NULL))) AS BIGINT))))[0]"""
 
 
@@ -79,8 +79,8 @@ def downstream_time_share(spark: SparkSession, data_dir: str) -> DataFrame:
     dec = _decoded(spark, data_dir)
     rows = explode_rows(dec, [], F.expr(_COVERED_SQL), "_s").select("_s.*")
     agg = rows.groupBy(hour_of(F.col("epoch_second")).alias("hour_second"), "uri").agg(
-        F.count(F.lit(1)).alias("requests"), F.sum("server_ms").alias("server_ms"),
-        F.sum("covered_ms").alias("covered_ms"))
+        F.count(F.lit(1)).alias("requests"), F.try_sum("server_ms").alias("server_ms"),
+        F.try_sum("covered_ms").alias("covered_ms"))
     return agg.withColumn("share", F.when(F.col("server_ms") != 0, F.col("covered_ms") / F.col("server_ms")))
 
 

@@ -86,7 +86,7 @@ def start_latency_feed(records: DataFrame, *, publish: Callable[[DataFrame, int]
         stats = latency_stats(spans, ("batch_ms", "epoch_second", "uri"))
         publish(stats.withColumn("line", stats_line(*[F.col(c) for c in ("epoch_second", "uri", *STAT_COLS)])),
                 batch_id)
-        table_writer(errors_dir)(fault_rows(decoded, ID, extra_cols=["value"]), batch_id)
+        table_writer(errors_dir)(fault_rows(decoded, ID, extra_cols=["value"]).distinct(), batch_id)
         decoded.unpersist()
 
     writer = records.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)

@@ -17,16 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.utils import AnalysisException
 
 from spantally.functions.formats import is_failure, parse_stats_line
 from spantally.functions.trace import decode_traces
 from spantally.operators.spans import span_rows
 from spantally.operators.stats import hour_of, minute_of, summary_aggs
-from spantally.operators.upsert import read_summary_table, upsert_summaries
+from spantally.operators.upsert import apply_batch, read_summary_table, stream_source, upsert_summaries
 from spantally.plans.records import truncate_ts
 from spantally.plans.rollups import error_rate_by_uri_minute
-from spantally.sources.storage import ensure_checkpoint_dir, fresh_dir
+from spantally.sources.storage import fresh_dir
 from spantally.sources.tables import RECORD_KEY, read_trace_records, spread
 from spantally.streaming.live import table_writer
 from spantally.streaming.sources import table_stream
@@ -58,7 +57,7 @@ def start_cumulative_stats(records: DataFrame, table_dir: str, checkpoint_dir: s
     running = spans.groupBy("epoch_second", "uri").agg(*summary_aggs())
 
     def each_batch(changed: DataFrame, batch_id: int) -> None:
-        upsert_summaries(spark, table_dir, changed, batch_id=f"cumulative:{batch_id}", replace=True)
+        upsert_summaries(spark, table_dir, changed, stream_source(spark, "cumulative"), batch_id, replace=True)
 
     return _run(running.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint_dir, available_now,
                 trigger_seconds)
@@ -92,7 +91,7 @@ def start_feed_merge(feed: DataFrame, table_dir: str, quarantine_dir: str, check
         valid = parsed.where(F.col("reason").isNull()).groupBy("epoch_second", "uri").agg(
             F.min("min_ms").alias("min_ms"), F.max("max_ms").alias("max_ms"),
             F.sum("num_samples").alias("num_samples"), F.try_sum("total_ms").alias("total_ms"))
-        upsert_summaries(spark, table_dir, valid, batch_id=f"feed:{batch_id}")
+        upsert_summaries(spark, table_dir, valid, stream_source(spark, "feed"), batch_id)
         parsed.unpersist()
 
     return _run(fresh.writeStream.foreachBatch(each_batch), checkpoint_dir, available_now, trigger_seconds)
@@ -108,27 +107,9 @@ def stream_merge_stat_feed(spark: SparkSession, data_dir: str, out_dir: str | No
 
 # ---------------------------------------------------------------- percentile sketches
 
-def _merge_sketches(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id: str) -> None:
-    """Merge per-(minute_second, uri) KLL sketches of a batch into the sketch table, once per batch id."""
-    log = f"{table_dir}/_applied_batches"
-    try:
-        if spark.read.parquet(log).where(F.col("batch_id") == batch_id).limit(1).count() > 0:
-            return
-    except AnalysisException:
-        pass
-    incoming = batch.withColumn("hour_second", hour_of(F.col("minute_second")))
-    try:
-        existing = spark.read.parquet(table_dir)
-        touched = existing.join(incoming.select("hour_second").distinct(), "hour_second", "left_semi")
-        union = touched.select(*incoming.columns).unionByName(incoming)
-    except AnalysisException:
-        union = incoming
-    merged = union.groupBy("hour_second", "minute_second", "uri").agg(
+def _merge_sketches(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    return stored.unionByName(incoming).groupBy("hour_second", "minute_second", "uri").agg(
         F.sum("spans").alias("spans"), F.expr("kll_merge_agg_bigint(sketch)").alias("sketch"))
-    ensure_checkpoint_dir(spark)
-    (merged.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("hour_second").parquet(table_dir))
-    spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(log)
 
 
 def start_latency_sketches(records: DataFrame, table_dir: str, checkpoint_dir: str, *, available_now: bool = False,
@@ -140,7 +121,8 @@ def start_latency_sketches(records: DataFrame, table_dir: str, checkpoint_dir: s
         spans = span_rows(decode_traces(spread(batch.select("value"))), [], dedupe=False)
         sketches = spans.groupBy(minute_of(F.col("epoch_second")).alias("minute_second"), "uri").agg(
             F.count(F.lit(1)).alias("spans"), F.expr(f"kll_sketch_agg_bigint(duration_ms, {KLL_K})").alias("sketch"))
-        _merge_sketches(spark, table_dir, sketches, f"sketch:{batch_id}")
+        apply_batch(spark, table_dir, sketches.withColumn("hour_second", hour_of(F.col("minute_second"))),
+                    stream_source(spark, "sketch"), batch_id, _merge_sketches)
 
     return _run(records.writeStream.foreachBatch(each_batch), checkpoint_dir, available_now, trigger_seconds)
 
@@ -226,7 +208,9 @@ def event_time_spans(records: DataFrame) -> DataFrame:
     """Spans with their minute and whether they arrived within ten minutes of the minute's end."""
     spans = span_rows(decode_traces(records.select("arrival_ts", "value")), ["arrival_ts"], dedupe=True)
     minute = minute_of(F.col("epoch_second"))
-    close_ms = (minute + 60) * 1000 + LATE_AFTER_MS
+    # A minute too far ahead for milliseconds never closes.
+    close = F.try_add(F.try_multiply(minute + 60, F.lit(1000)), F.lit(LATE_AFTER_MS))
+    close_ms = F.coalesce(close, F.lit(2**63 - 1))
     return spans.select(minute.alias("minute_second"), "uri", "duration_ms",
                         (F.unix_millis("arrival_ts") <= close_ms).alias("on_time"))
 
@@ -327,7 +311,7 @@ def start_arrival_lag_monitor(records: DataFrame, out_dir: str, checkpoint_dir:
     first_sr = F.expr("try_element_at(filter(_trace_items, e -> e.type = 'SR'), 1).timestamp_ms")
     from spantally.operators.spans import explode_rows
     lags = (explode_rows(dec, ["partition", "arrival_ts"], F.array(first_sr), "event_ms")
-            .withColumn("lag_ms", F.unix_millis("arrival_ts") - F.col("event_ms")))
+            .withColumn("lag_ms", F.try_subtract(F.unix_millis("arrival_ts"), F.col("event_ms"))))
     per_minute = (lags.withWatermark("arrival_ts", delay)
                   .groupBy("partition", F.window("arrival_ts", "1 minute").alias("_w"))
                   .agg(F.count(F.lit(1)).alias("records"), F.min("lag_ms").alias("min_lag_ms"),

@@ -41,6 +41,49 @@ def test_upsert_is_idempotent_per_batch(spark, tmp_path):
     assert got == sorted([(1, "/a", 5, 9, 4, 28), (1, None, 1, 1, 2, 2)], key=repr)
 
 
+def test_retry_after_a_crash_merges_only_missing_hours(spark, tmp_path):
+    """The first hour was written before the crash, the second was not."""
+    table, schema = str(tmp_path / "t"), "epoch_second long, uri string, min_ms long, max_ms long, num_samples long, total_ms long"
+    first, second = (1, "/a", 5, 9, 2, 14), (3700, "/a", 1, 1, 1, 1)
+    assert upsert_summaries(spark, table, spark.createDataFrame([first, second], schema), "stream", 0)
+    assert upsert_summaries(spark, table, spark.createDataFrame([first], schema), "stream", 1)
+    assert upsert_summaries(spark, table, spark.createDataFrame([first, second], schema), "stream", 1)
+    got = {r["epoch_second"]: r["num_samples"] for r in read_summary_table(spark, table).collect()}
+    assert got == {1: 4, 3700: 2}
+
+
+def test_upserted_table_gains_a_second_day(spark, data_root, tmp_path):
+    from spantally.plans import feed
+    table, days = str(tmp_path / "t"), (f"{data_root}/sf0.001", f"{data_root}/odd")
+    totals = [sum(r["num_samples"] for day in days[:n] for part in (feed.consolidated_feed(spark, day), topic.latency_stats_batch(spark, day))
+                  for r in part.collect()) for n in (1, 2)]
+    for day, total in ((days[0], totals[0]), (days[0], totals[0]), (days[1], totals[1])):
+        assert sum(r["num_samples"] for r in feed.upsert_latency_table(spark, day, table).collect()) == total
+
+
+def test_new_stream_adds_to_an_existing_table(spark, tmp_path):
+    """A fresh checkpoint starts its batches at 0 again; they are not those of the first stream."""
+    rows = [("t", 0, i, "2026-03-02 10:00:00", f"{i},/a,1,2,1,2") for i in range(2)]
+    for i, row in enumerate(rows):
+        feed = spark.createDataFrame([row], "topic string, partition int, offset long, at string, value string")
+        feed.selectExpr("topic", "partition", "offset", "CAST(at AS TIMESTAMP) AS arrival_ts", "value").write.parquet(str(tmp_path / f"in{i}"))
+        stream = spark.readStream.schema("topic string, partition int, offset long, arrival_ts timestamp, value string").parquet(str(tmp_path / f"in{i}"))
+        stateful.start_feed_merge(stream, str(tmp_path / "table"), str(tmp_path / "bad"), str(tmp_path / f"ck{i}"),
+                                  available_now=True).awaitTermination()
+    assert {r["epoch_second"] for r in read_summary_table(spark, str(tmp_path / "table")).collect()} == {0, 1}
+
+
+def test_jobs_survive_extreme_times(spark, tmp_path):
+    from spantally.plans import records, requests
+    low, high = str(-2**63), str(2**63 - 1)
+    row = [("t", 0, i, "2026-03-02 10:00:00", "h", _msg(a, b)) for i, (a, b) in enumerate([(low, low), (high, high), (1000, high), (low, 5)])]
+    (spark.createDataFrame(row, "topic string, partition int, offset long, at string, key string, value string")
+     .selectExpr("topic", "partition", "offset", "CAST(at AS TIMESTAMP) AS arrival_ts", "key", "value").write.parquet(str(tmp_path / "trace_records.parquet")))
+    for job in (records.stream_arrival_lag_monitor, records.clock_skew_report, records.arrival_lateness_profile, requests.request_fanout,
+                requests.downstream_time_share, requests.fanout_latency_regression, stateful.stream_event_time_minutes):
+        assert job(spark, str(tmp_path)).collect() is not None, job.__name__
+
+
 def test_running_stats_equal_batch(spark, data_root):
     d = f"{data_root}/odd"
     got = stateful.stream_cumulative_latency_stats(spark, d)
