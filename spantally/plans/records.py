@@ -47,25 +47,35 @@ def fault_counts_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares.where(F.col("reason").isNotNull()).select("minute_ts", "reason", "records", "share")
 
 
-def arrival_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+def record_lags(records: DataFrame, cols: tuple[str, ...] = ()) -> DataFrame:
     """Distinct records with an SR: event time (first SR timestamp) and arrival delay ``lag_ms``.
 
     The delay is null where it exceeds 64 bits.
     """
-    dec = _decoded_rows(spark, data_dir, ("arrival_ts", "key"))
+    keep = [*ID, "arrival_ts", *cols]
+    dec = decode_traces(records.select(*keep, "value"))
     first_sr = F.expr(f"try_element_at(filter({ITEMS}, e -> e.type = 'SR'), 1).timestamp_ms")
-    rows = explode_rows(dec, [*ID, "arrival_ts", "key"], F.array(first_sr), "event_ms").distinct()
+    rows = explode_rows(dec, keep, F.array(first_sr), "event_ms").distinct()
     return rows.withColumn("lag_ms", F.try_subtract(F.unix_millis("arrival_ts"), F.col("event_ms")))
 
 
-def stream_arrival_lag_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Arrival delay per partition and arrival minute: records, min, max and mean lag."""
-    lags = arrival_lags(spark, data_dir)
-    return lags.groupBy("partition", truncate_ts(F.col("arrival_ts"), 60).alias("minute_ts")).agg(
+def arrival_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`record_lags` of the trace topic, with the emitting host."""
+    return record_lags(read_trace_records(spark, data_dir), ("key",))
+
+
+def lag_summaries(lags: DataFrame) -> DataFrame:
+    """Records and their min, max and mean delay per (partition, minute_ts)."""
+    return lags.groupBy("partition", "minute_ts").agg(
         F.count(F.lit(1)).alias("records"), F.min("lag_ms").alias("min_lag_ms"), F.max("lag_ms").alias("max_lag_ms"),
         F.avg("lag_ms").alias("avg_lag_ms"))
 
 
+def stream_arrival_lag_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival delay per partition and arrival minute: records, min, max and mean lag."""
+    return lag_summaries(arrival_lags(spark, data_dir).withColumn("minute_ts", truncate_ts(F.col("arrival_ts"), 60)))
+
+
 def arrival_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event minute: nearest-rank median and 99th percentile arrival delay and the share over a minute late."""
     lags = arrival_lags(spark, data_dir).select(

@@ -61,18 +61,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+#: Session setting: how many partitions messages are dealt into before they are decoded.
+DECODE_PARTITIONS = "spark.spantally.decodePartitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a thin scan over the cluster's cores before CPU-heavy per-row work.
+    """Deal messages evenly before decoding, where the session sets ``spark.spantally.decodePartitions``.
 
-    Parsing traces costs far more than reading them, so a table stored in few
-    splits (one small file) would otherwise decode on one core.  When the scan
-    already has at least as many splits as the cluster has cores, as any large
-    table does, nothing changes and no shuffle is added.
+    Decoding costs far more than reading, so a small table stored in one file
+    gains from a shuffle over all cores.  Without the setting, as for any table
+    of many files, messages are decoded where they are read.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get(DECODE_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -81,12 +82,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_trace_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trace topic, spread for decoding."""
+    """The trace topic, ready for decoding."""
     return spread(read_table(spark, data_dir, "trace_records"))
 
 
 def read_trace_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived trace lines, spread for decoding."""
+    """The archived trace lines, ready for decoding."""
     return spread(read_table(spark, data_dir, "trace_archive"))
 
 

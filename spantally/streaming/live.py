@@ -2,10 +2,11 @@
 
 Each micro-batch is decoded once (narrow), summarised per (batch_ms,
 epoch_second, uri) with one partially aggregated shuffle, and written out.
-Nothing is carried between batches: a key seen in two batches yields two
-partial rows, which ``merge_latency_stats`` combines downstream.  ``batch_ms``
-is the 2-second arrival window of a record (``arrival_ms div 2000 * 2000``), a
-stable label that a replay reproduces, unlike the wall clock.
+``batch_ms`` is the 2-second arrival window of a record (``arrival_ms div 2000 *
+2000``), a stable label that a replay reproduces, unlike the wall clock.  A
+window may reach over several micro-batches.  Each then publishes its part of the window's
+summaries, and :func:`merge_windows` puts the parts together; the
+report and text folders of a window are written anew from all its parts.
 
 Sinks are written per batch id with partition overwrite, so a batch replayed
 after a failure replaces its own output instead of duplicating it; the
@@ -15,6 +16,7 @@ checkpoint makes a restart neither skip nor repeat a finished batch.
 from __future__ import annotations
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +25,19 @@ from pyspark.sql.streaming import StreamingQuery
 from spantally.functions.formats import float_mean, report_line, stats_line
 from spantally.functions.trace import decode_traces
 from spantally.operators.spans import fault_rows, span_rows
-from spantally.operators.stats import STAT_COLS, latency_stats
-from spantally.sources.storage import fresh_dir
-from spantally.sources.tables import RECORD_KEY, spread
+from spantally.operators.stats import STAT_COLS, latency_stats, merge_aggs
+from spantally.sources.storage import file_mover, fresh_dir, hadoop_path
+from spantally.sources.tables import RECORD_KEY, read_table, spread
 from spantally.streaming.sources import table_stream
 
 BATCH_MS = 2000
+HOUR_MS = 3_600_000
+#: The file with a window's lines in the window's folder.
+TEXT_FILE = "part-00000.txt"
 ID = list(RECORD_KEY)
+WINDOW_KEY = ("batch_ms", "epoch_second", "uri")
+WINDOW_SCHEMA = ("batch_ms long, epoch_second long, uri string, min_ms long, max_ms long, num_samples long, "
+                 "total_ms long")
 
 
 def batch_window(arrival_ts: F.Column, interval_ms: int = BATCH_MS) -> F.Column:
@@ -41,10 +49,19 @@ def feed_rows(records: DataFrame, interval_ms: int = BATCH_MS) -> DataFrame:
     """Per (batch_ms, epoch_second, uri) summaries of a set of topic rows, with their feed line."""
     rows = records.select(batch_window(F.col("arrival_ts"), interval_ms).alias("batch_ms"), "value")
     spans = span_rows(decode_traces(rows), ["batch_ms"], dedupe=True)
-    stats = latency_stats(spans, ("batch_ms", "epoch_second", "uri"))
+    return with_line(latency_stats(spans, WINDOW_KEY))
+
+
+def with_line(stats: DataFrame) -> DataFrame:
+    """Add the feed line of each summary."""
     return stats.withColumn("line", stats_line(*[F.col(c) for c in ("epoch_second", "uri", *STAT_COLS)]))
 
 
+def merge_windows(parts: DataFrame) -> DataFrame:
+    """One summary per (batch_ms, epoch_second, uri), with its line, from the parts that micro-batches published."""
+    return with_line(parts.groupBy(*WINDOW_KEY).agg(*merge_aggs()))
+
+
 def report_rows(feed: DataFrame) -> DataFrame:
     """Feed summaries with the 32-bit mean and the labelled report line."""
     return feed.select("batch_ms", "epoch_second", "uri", "num_samples", "total_ms",
@@ -69,6 +86,15 @@ def table_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def run_batches(stream: DataFrame, each_batch: Callable[[DataFrame, int], None], checkpoint_dir: str,
+                available_now: bool, trigger_seconds: int) -> StreamingQuery:
+    """Start a query that hands every micro-batch to ``each_batch``."""
+    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime=f"{trigger_seconds} seconds")
+    return writer.start()
+
+
 def start_latency_feed(records: DataFrame, *, publish: Callable[[DataFrame, int], None], errors_dir: str,
                        checkpoint_dir: str, trigger_seconds: int = 2, available_now: bool = False,
                        interval_ms: int = BATCH_MS) -> StreamingQuery:
@@ -83,16 +109,11 @@ def start_latency_feed(records: DataFrame, *, publish: Callable[[DataFrame, int]
         decoded = decode_traces(spread(batch.select(*ID, "arrival_ts", "value"))).persist()
         spans = span_rows(decoded.withColumn("batch_ms", batch_window(F.col("arrival_ts"), interval_ms)),
                           ["batch_ms"], dedupe=True)
-        stats = latency_stats(spans, ("batch_ms", "epoch_second", "uri"))
-        publish(stats.withColumn("line", stats_line(*[F.col(c) for c in ("epoch_second", "uri", *STAT_COLS)])),
-                batch_id)
+        publish(with_line(latency_stats(spans, WINDOW_KEY)), batch_id)
         table_writer(errors_dir)(fault_rows(decoded, ID, extra_cols=["value"]).distinct(), batch_id)
         decoded.unpersist()
 
-    writer = records.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=f"{trigger_seconds} seconds")
-    return writer.start()
+    return run_batches(records, each_batch, checkpoint_dir, available_now, trigger_seconds)
 
 
 def stream_latency_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -102,47 +123,111 @@ def stream_latency_feed(spark: SparkSession, data_dir: str, out_dir: str | None
                                publish=table_writer(f"{target}/feed"), errors_dir=f"{target}/errors",
                                checkpoint_dir=f"{target}/checkpoint", available_now=True)
     query.awaitTermination()
-    return spark.read.parquet(f"{target}/feed").select("batch_ms", "epoch_second", "uri", *STAT_COLS, "line")
+    return merge_windows(spark.read.schema(WINDOW_SCHEMA).parquet(f"{target}/feed"))
+
+
+def store_windows(batch: DataFrame, store: str, batch_id: int, interval_ms: int) -> DataFrame:
+    """Add a micro-batch to the window summaries in ``store``; returns the whole windows that it has records in.
+
+    Each of these windows has a row without ``epoch_second`` too, which stands
+    for its records, so that windows without spans are known.  The store is
+    partitioned by hour and micro-batch: only the hours at hand are read again,
+    and a repeated micro-batch replaces its own part.
+    """
+    spark = batch.sparkSession
+    arrived = batch.select(batch_window(F.col("arrival_ts"), interval_ms).alias("batch_ms")).distinct()
+    hour = F.call_function("div", F.col("batch_ms"), F.lit(HOUR_MS)).alias("hour")
+    parts = feed_rows(spread(batch), interval_ms).drop("line").unionByName(arrived, allowMissingColumns=True)
+    (parts.select("*", hour, F.lit(batch_id).alias("part")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("hour", "part").parquet(store))
+    hours = [f"{store}/hour={r[0]}" for r in arrived.select(hour).distinct().collect()]
+    if not hours:
+        return with_line(parts)
+    stored = spark.read.option("basePath", store).parquet(*hours)
+    return merge_windows(stored.join(stored.where(F.col("part") == batch_id).select("batch_ms").distinct(), "batch_ms", "left_semi"))
+
+
+def write_folders(lines: DataFrame, folder: Callable[[int], str], staging: str) -> None:
+    """Write the lines of each window (batch_ms, line) as text to one file in ``folder(batch_ms)``.
+
+    One job writes all windows below ``staging``, a new folder on the same file
+    system.  From there each file is moved over the one that an earlier
+    micro-batch or replay left, so readers find the old lines or the new ones.
+    A window has one line for each URI and second, which is little for one task.
+    """
+    spark = lines.sparkSession
+    lines.select("batch_ms", "line").repartition("batch_ms").write.partitionBy("batch_ms").text(staging)
+    fs, root = hadoop_path(spark, staging)
+    move, files = file_mover(spark, staging), fs.listFiles(root, True)
+    while files.hasNext():
+        file = files.next().getPath()
+        window = file.getParent().getName()
+        if window.startswith("batch_ms="):
+            move(file, f"{folder(int(window.removeprefix('batch_ms=')))}/{TEXT_FILE}")
+    fs.delete(root, True)
+
 
+def write_empty_folders(spark: SparkSession, folders: list[str]) -> None:
+    """Give each folder an empty text file."""
+    for folder in folders:
+        fs, path = hadoop_path(spark, f"{folder}/{TEXT_FILE}")
+        fs.create(path, True).close()
 
-def write_report_dirs(report: DataFrame, prefix: str, replay: bool = True) -> None:
-    """Write report lines of every batch that has rows under ``<prefix>/batch_ms=<ms>``, one file per batch.
 
-    One write job covers all batches; a batch without rows has no directory.
-    With ``replay`` only the batches present are replaced (dynamic partition
-    overwrite), so a replayed batch overwrites its own directory; a first write
-    into a fresh folder skips that staging step.
+def start_report_files(records: DataFrame, prefix: str, checkpoint_dir: str, *, trigger_seconds: int = 2,
+                       available_now: bool = False, interval_ms: int = BATCH_MS) -> StreamingQuery:
+    """Write each arrival window's report lines to the folder ``<prefix>_<batch_ms>``.
+
+    A window without summaries gets no folder.  When a later micro-batch brings
+    more records of a window, its folder is written anew with all its lines.
+    The summaries are kept in ``<checkpoint_dir>/windows``.
     """
-    writer = report.select("batch_ms", "line").repartition("batch_ms").write.mode("overwrite")
-    if replay:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("batch_ms").text(prefix)
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        whole = store_windows(batch, f"{checkpoint_dir}/windows", batch_id, interval_ms)
+        write_folders(report_rows(whole.where("epoch_second IS NOT NULL")), lambda window: f"{prefix}_{window}",
+                      f"{checkpoint_dir}/staging-{uuid4().hex}")
+
+    return run_batches(records, each_batch, checkpoint_dir, available_now, trigger_seconds)
+
+
+def start_feed_text_files(records: DataFrame, prefix: str, checkpoint_dir: str, *, trigger_seconds: int = 2,
+                          available_now: bool = False, interval_ms: int = BATCH_MS) -> StreamingQuery:
+    """Archive each arrival window's feed lines to ``<prefix>_<batch_ms>/result.txt``.
+
+    Every window that received records gets its folder, with an empty text
+    file when it produced no lines.  When a later micro-batch brings more
+    records of a window, its folder is written anew with all its lines.  The
+    summaries are kept in ``<checkpoint_dir>/windows``.
+    """
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        whole = store_windows(batch, f"{checkpoint_dir}/windows", batch_id, interval_ms)
+        write_folders(whole.where("epoch_second IS NOT NULL"), lambda window: f"{prefix}_{window}/result.txt",
+                      f"{checkpoint_dir}/staging-{uuid4().hex}")
+        empty = whole.groupBy("batch_ms").agg(F.count("epoch_second").alias("lines")).where("lines = 0").collect()
+        write_empty_folders(batch.sparkSession, [f"{prefix}_{r['batch_ms']}/result.txt" for r in empty])
+
+    return run_batches(records, each_batch, checkpoint_dir, available_now, trigger_seconds)
 
 
 def latency_report_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Per-batch report lines with the 32-bit mean, written as text per batch, skipping empty batches."""
-    from spantally.sources.tables import read_trace_records
-    target = out_dir or fresh_dir(spark, "latency_report_files")
-    report = report_rows(feed_rows(read_trace_records(spark, data_dir))).cache()
-    write_report_dirs(report, f"{target}/report", replay=out_dir is not None)
-    return report
+    """Replay the trace topic table into one report folder ``<out_dir>/report_<batch_ms>`` per arrival window; returns the report rows."""
+    target, checkpoint = out_dir or fresh_dir(spark, "latency_report_files"), fresh_dir(spark, "latency_report_stream")
+    start_report_files(table_stream(spark, data_dir, "trace_records"), f"{target}/report", checkpoint,
+                       available_now=True).awaitTermination()
+    return report_rows(merge_windows(spark.read.schema(WINDOW_SCHEMA).parquet(f"{checkpoint}/windows")).where("epoch_second IS NOT NULL"))
 
 
 def feed_text_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Feed lines of every arrival window that received records, with a null line for windows without lines.
+    """Replay the trace topic table into one text archive ``<out_dir>/feed_<batch_ms>/result.txt`` per arrival window.
 
-    Each window's lines are archived as text under ``<out>/batch_ms=<ms>``;
-    windows that received records but produced no line get an empty file.
+    Returns the lines of every window that received records, with a null line for windows without lines.
     """
-    from spantally.sources.tables import read_trace_records
-    target = out_dir or fresh_dir(spark, "feed_text_batches")
-    records = read_trace_records(spark, data_dir)
-    feed = feed_rows(records).select("batch_ms", "line")
-    windows = records.select(batch_window(F.col("arrival_ts")).alias("batch_ms")).distinct()
-    rows = windows.join(feed, "batch_ms", "left").cache()
-    (rows.where(F.col("line").isNotNull()).select("batch_ms", "line").repartition("batch_ms")
-     .write.mode("overwrite").partitionBy("batch_ms").text(f"{target}/lines"))
-    return rows
+    target, checkpoint = out_dir or fresh_dir(spark, "feed_text_batches"), fresh_dir(spark, "feed_text_stream")
+    start_feed_text_files(table_stream(spark, data_dir, "trace_records"), f"{target}/feed", checkpoint,
+                          available_now=True).awaitTermination()
+    lines = merge_windows(spark.read.schema(WINDOW_SCHEMA).parquet(f"{checkpoint}/windows")).where("epoch_second IS NOT NULL")
+    windows = read_table(spark, data_dir, "trace_records").select(batch_window(F.col("arrival_ts")).alias("batch_ms")).distinct()
+    return windows.join(lines.select("batch_ms", "line"), "batch_ms", "left")
 
 
 def start_message_batches(messages: DataFrame, out_dir: str, checkpoint_dir: str, *,
@@ -159,61 +244,8 @@ def start_message_batches(messages: DataFrame, out_dir: str, checkpoint_dir: str
         label = F.col(label_col) if label_col else F.lit(batch_id).cast("long")
         rows = spread(batch.select(label.alias("batch_id"), "value"))
         spans = span_rows(decode_traces(rows), ["batch_id"], dedupe=True)
-        stats = latency_stats(spans, ("batch_id", "epoch_second", "uri"))
-        lines = stats.withColumn("line", stats_line(*[F.col(c) for c in ("epoch_second", "uri", *STAT_COLS)]))
+        lines = with_line(latency_stats(spans, ("batch_id", "epoch_second", "uri")))
         (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
          .parquet(out_dir))
 
-    writer = messages.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=f"{trigger_seconds} seconds")
-    return writer.start()
-
-
-def _windows_in(batch: DataFrame) -> list[int]:
-    """The arrival windows present in one micro-batch (one or two for a 2-second trigger)."""
-    return sorted(r[0] for r in batch.select("batch_ms").distinct().collect())
-
-
-def start_report_files(records: DataFrame, prefix: str, checkpoint_dir: str, *, trigger_seconds: int = 2,
-                       available_now: bool = False, interval_ms: int = BATCH_MS) -> StreamingQuery:
-    """Write each arrival window's report lines to the folder ``<prefix>_<batch_ms>``.
-
-    A window with no summary rows gets no folder; a replayed micro-batch
-    overwrites the folders of its own windows.
-    """
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        report = report_rows(feed_rows(spread(batch), interval_ms)).persist()
-        for window in _windows_in(report):
-            report.where(F.col("batch_ms") == window).select("line").write.mode("overwrite").text(
-                f"{prefix}_{window}")
-        report.unpersist()
-
-    writer = records.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=f"{trigger_seconds} seconds")
-    return writer.start()
-
-
-def start_feed_text_files(records: DataFrame, prefix: str, checkpoint_dir: str, *, trigger_seconds: int = 2,
-                          available_now: bool = False, interval_ms: int = BATCH_MS) -> StreamingQuery:
-    """Archive each arrival window's feed lines to ``<prefix>_<batch_ms>/result.txt``.
-
-    Every window that received records gets its folder, with an empty text
-    file when it produced no lines; a replayed micro-batch overwrites its own
-    windows.
-    """
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = spread(batch).persist()
-        lines = feed_rows(rows, interval_ms).select("batch_ms", "line").persist()
-        windows = rows.select(batch_window(F.col("arrival_ts"), interval_ms).alias("batch_ms"))
-        for window in _windows_in(windows):
-            (lines.where(F.col("batch_ms") == window).select("line").coalesce(1)
-             .write.mode("overwrite").text(f"{prefix}_{window}/result.txt"))
-        lines.unpersist()
-        rows.unpersist()
-
-    writer = records.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=f"{trigger_seconds} seconds")
-    return writer.start()
+    return run_batches(messages, each_batch, checkpoint_dir, available_now, trigger_seconds)

@@ -5,29 +5,28 @@ rows: Kafka or a replayed table) and as a ``(spark, data_dir)`` function that
 replays the stored table through the job, or states the job's final result
 directly where the stream's output is an emit-once, event-time stream.
 
-State lives in Spark's state store (checkpointed, restored on restart) or in
-summary tables upserted per batch id, so a retried batch never counts twice.
+State lives in Spark's state store (checkpointed, restored on restart), in
+summary tables upserted per batch id, or with the job's open rows
+(:mod:`spantally.streaming.closing`), so a retried batch never counts twice.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from spantally.functions.formats import is_failure, parse_stats_line
 from spantally.functions.trace import decode_traces
 from spantally.operators.spans import span_rows
-from spantally.operators.stats import hour_of, minute_of, summary_aggs
+from spantally.operators.stats import hour_of, merge_aggs, minute_of, summary_aggs
 from spantally.operators.upsert import apply_batch, read_summary_table, stream_source, upsert_summaries
-from spantally.plans.records import truncate_ts
+from spantally.plans.records import lag_summaries, record_lags, truncate_ts
 from spantally.plans.rollups import error_rate_by_uri_minute
-from spantally.sources.storage import fresh_dir
-from spantally.sources.tables import RECORD_KEY, read_trace_records, spread
-from spantally.streaming.live import table_writer
+from spantally.sources.storage import ensure_checkpoint_dir, fresh_dir
+from spantally.sources.tables import RECORD_KEY, TRACE_RECORDS_SCHEMA, read_table, read_trace_records, spread
+from spantally.streaming.closing import HIGHEST, ClosingJob
+from spantally.streaming.live import run_batches, table_writer
 from spantally.streaming.sources import table_stream
 
 ID = list(RECORD_KEY)
@@ -144,59 +143,74 @@ def stream_latency_sketch_minutes(spark: SparkSession, data_dir: str, out_dir: s
 
 # ---------------------------------------------------------------- message dedupe
 
-DEDUPE_HORIZON_MS = 600_000
-_RECORD_SCHEMA = T.StructType([
-    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()), T.StructField("arrival_ts", T.TimestampType()),
-    T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
-_DEDUPE_STATE = T.StructType([T.StructField("last_kept_ms", T.LongType())])
-
-
-def _dedupe_group(key, batches, state):
-    """Keep a record unless an earlier kept record of the same value arrived at most the horizon before it."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    last = state.get[0] if state.exists else None
-    rows = pd.concat(list(batches))
-    rows = rows.sort_values(["_arrival_ms", "partition", "offset"], kind="stable")
-    keep = []
-    for ms in rows["_arrival_ms"].tolist():
-        ok = last is None or ms - last > DEDUPE_HORIZON_MS
-        keep.append(ok)
-        if ok:
-            last = ms
-    state.update((last,))
-    state.setTimeoutTimestamp(last + DEDUPE_HORIZON_MS + 1)
-    yield rows[keep][[f.name for f in _RECORD_SCHEMA]]
-
-
-def start_dedupe(records: DataFrame, out_dir: str, checkpoint_dir: str, *, watermark: str = "1 hour",
-                 available_now: bool = False, trigger_seconds: int = 2) -> StreamingQuery:
+DEDUPE_HORIZON = "INTERVAL 10 MINUTES"
+RECORD_COLS = [f.name for f in TRACE_RECORDS_SCHEMA]
+_LAST_KEPT = "text_key string, last_ts timestamp"
+
+
+def first_copies(records: DataFrame, last_kept: DataFrame) -> DataFrame:
+    """Records (record_key, text_key, ...) without those that arrived up to ten minutes after a kept one of the same text.
+
+    ``last_kept`` says when a text was last kept before.  Every round keeps the
+    earliest record of each text and drops those within ten minutes of it, so a
+    text takes one round for each record that stays.  A round finds the
+    earliest records by partial aggregation, which splits texts of any frequency.
+    """
+    ensure_checkpoint_dir(records.sparkSession)
+    place = ["arrival_ts", "partition", "offset", "record_key"]
+    after = F.expr(f"last_ts IS NULL OR arrival_ts > last_ts + {DEDUPE_HORIZON}")
+    left = (records.select("text_key", *place).join(last_kept, "text_key", "left").where(after)
+            .select("text_key", *place).checkpoint())
+    kept = None
+    while not left.isEmpty():
+        first = left.groupBy("text_key").agg(F.min(F.struct(*place)).alias("first")).select("text_key", "first.*").checkpoint()
+        kept = first if kept is None else kept.union(first)
+        left = (left.join(first.select("text_key", F.col("arrival_ts").alias("last_ts")), "text_key").where(after)
+                .select("text_key", *place).checkpoint())
+    return records.limit(0) if kept is None else records.join(kept.select("record_key"), "record_key", "left_semi")
+
+
+def dedupe_job(spark: SparkSession, out_dir: str, checkpoint_dir: str, partitions: int = 1) -> ClosingJob:
     """Drop redelivered copies and same-text retries within ten minutes of the last kept copy.
 
-    Copies of one record identity collapse first; then each message text (keyed
-    by its SHA-256) keeps only the arrival time of its last kept record as
-    state, which expires once the arrival-time watermark passes the horizon.
-    Records with a null value always pass.
+    Records wait until every partition has passed their arrival time, so that
+    they are judged in order of arrival.  Of the kept texts only a digest and
+    the arrival time are remembered, for ten minutes.  Records with a null
+    value always pass, once each.
     """
-    distinct = records.withWatermark("arrival_ts", watermark).dropDuplicates([*ID, "arrival_ts"])
-    with_value = distinct.where(F.col("value").isNotNull()).select(
-        *[f.name for f in _RECORD_SCHEMA], F.sha2("value", 256).alias("_value_key"),
-        F.unix_millis("arrival_ts").alias("_arrival_ms"))
-    kept = with_value.groupBy("_value_key").applyInPandasWithState(
-        _dedupe_group, _RECORD_SCHEMA, _DEDUPE_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    out = kept.unionByName(distinct.where(F.col("value").isNull()).select(*[f.name for f in _RECORD_SCHEMA]))
-    return _run(out.writeStream.format("parquet").option("path", out_dir).outputMode("append"), checkpoint_dir,
-                available_now, trigger_seconds)
+    def rows(batch: DataFrame) -> DataFrame:
+        identity = F.to_json(F.struct(*ID))
+        return batch.select(*RECORD_COLS, identity.alias("record_key"), F.coalesce(F.sha2("value", 256), identity).alias("text_key"),
+                            F.unix_millis("arrival_ts").alias("close_ms"))
+
+    def publish(closed: DataFrame, number: int) -> None:
+        memory = f"{checkpoint_dir}/kept"
+        before = spark.read.parquet(f"{memory}/{number - 1}") if number else spark.createDataFrame([], _LAST_KEPT)
+        kept = first_copies(closed, before).persist()
+        table_writer(out_dir)(kept.select(*RECORD_COLS), number)
+        last = before.union(kept.select("text_key", "arrival_ts")).groupBy("text_key").agg(F.max("last_ts").alias("last_ts"))
+        now = closed.agg(F.max("arrival_ts")).first()[0]
+        if now is not None:
+            last = last.where(F.col("last_ts") + F.expr(DEDUPE_HORIZON) >= F.lit(now))
+        last.write.mode("overwrite").parquet(f"{memory}/{number}")
+        kept.unpersist()
+
+    return ClosingJob(spark, checkpoint_dir, rows=rows, merge=DataFrame.distinct, publish=publish, partitions=partitions)
+
+
+def start_dedupe(records: DataFrame, out_dir: str, checkpoint_dir: str, *, partitions: int = 1,
+                 available_now: bool = False, trigger_seconds: int = 2) -> StreamingQuery:
+    """Start :func:`dedupe_job` on a stream of topic rows; kept records are appended to ``out_dir``."""
+    return dedupe_job(records.sparkSession, out_dir, checkpoint_dir, partitions).start(records, available_now, trigger_seconds)
 
 
 def stream_dedupe_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay the topic through the dedupe job and return the kept records."""
     target = out_dir or fresh_dir(spark, "dedupe_messages")
-    start_dedupe(table_stream(spark, data_dir, "trace_records"), f"{target}/clean", f"{target}/checkpoint",
-                 available_now=True).awaitTermination()
-    return spark.read.schema(_RECORD_SCHEMA).parquet(f"{target}/clean")
+    job = dedupe_job(spark, f"{target}/clean", f"{target}/checkpoint")
+    job.start(table_stream(spark, data_dir, "trace_records"), available_now=True).awaitTermination()
+    job.finish()
+    return spark.read.schema(TRACE_RECORDS_SCHEMA).parquet(f"{target}/clean")
 
 
 # ---------------------------------------------------------------- event-time minutes
@@ -204,15 +218,17 @@ def stream_dedupe_messages(spark: SparkSession, data_dir: str, out_dir: str | No
 LATE_AFTER_MS = 600_000
 
 
+def minute_close_ms(minute: Column) -> Column:
+    """Last arrival time that is on time for a minute; one too far ahead for milliseconds never closes."""
+    return F.coalesce(F.try_add(F.try_multiply(minute + 60, F.lit(1000)), F.lit(LATE_AFTER_MS)), F.lit(HIGHEST))
+
+
 def event_time_spans(records: DataFrame) -> DataFrame:
-    """Spans with their minute and whether they arrived within ten minutes of the minute's end."""
+    """Spans with their minute, when it closes, and whether they arrived by then."""
     spans = span_rows(decode_traces(records.select("arrival_ts", "value")), ["arrival_ts"], dedupe=True)
-    minute = minute_of(F.col("epoch_second"))
-    # A minute too far ahead for milliseconds never closes.
-    close = F.try_add(F.try_multiply(minute + 60, F.lit(1000)), F.lit(LATE_AFTER_MS))
-    close_ms = F.coalesce(close, F.lit(2**63 - 1))
-    return spans.select(minute.alias("minute_second"), "uri", "duration_ms",
-                        (F.unix_millis("arrival_ts") <= close_ms).alias("on_time"))
+    return (spans.select(minute_of(F.col("epoch_second")).alias("minute_second"), "uri", "duration_ms", "arrival_ts")
+            .withColumn("close_ms", minute_close_ms(F.col("minute_second")))
+            .withColumn("on_time", F.unix_millis("arrival_ts") <= F.col("close_ms")))
 
 
 def minute_summaries(spans: DataFrame) -> DataFrame:
@@ -224,28 +240,32 @@ def minute_summaries(spans: DataFrame) -> DataFrame:
         F.try_sum(d).alias("total_ms"), F.count(F.when(~on, 1)).alias("late_spans"))
 
 
-def start_event_time_minutes(records: DataFrame, out_dir: str, late_dir: str, checkpoint_dir: str, *,
+def start_event_time_minutes(records: DataFrame, out_dir: str, late_dir: str, checkpoint_dir: str, *, partitions: int = 1,
                              available_now: bool = False, trigger_seconds: int = 2) -> StreamingQuery:
     """Per-minute latency by event time, emitted once per minute after it closes.
 
-    A minute closes ten minutes after it ends, by arrival time.  On-time spans
-    are aggregated in the state store with an event-time watermark on the
-    minute's close time, so state is dropped for closed minutes; spans arriving
-    after their minute closed are written to ``late_dir`` instead.
+    A minute closes when all partitions have passed the arrival time ten minutes
+    after its end; until then its summaries are kept.  Spans that arrive later than that
+    go to ``late_dir``.  Both folders are replaced by micro-batch on a retry.
     """
-    spans = event_time_spans(records).withColumn(
-        "close_ts", F.timestamp_millis((F.col("minute_second") + 60) * 1000 + LATE_AFTER_MS))
-    late = spans.where(~F.col("on_time"))
-    on_time = (spans.where(F.col("on_time")).withWatermark("close_ts", "0 seconds")
-               .groupBy("close_ts", "minute_second", "uri").agg(*summary_aggs()))
+    def rows(batch: DataFrame) -> DataFrame:
+        return (event_time_spans(spread(batch)).where("on_time").groupBy("close_ms", "minute_second", "uri")
+                .agg(*summary_aggs()))
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        table_writer(out_dir)(batch.drop("close_ts"), batch_id)
+    def merge(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("close_ms", "minute_second", "uri").agg(*merge_aggs())
+
+    def publish(closed: DataFrame, number: int) -> None:
+        table_writer(out_dir)(closed.drop("close_ms"), number)
+
+    job = ClosingJob(records.sparkSession, checkpoint_dir, rows=rows, merge=merge, publish=publish, partitions=partitions)
+
+    def each_batch(batch: DataFrame, number: int) -> None:
+        late = event_time_spans(spread(batch)).where("NOT on_time")
+        table_writer(late_dir)(late.select("minute_second", "uri", "duration_ms", "arrival_ts"), number)
+        job.step(batch, number)
 
-    _run(late.writeStream.format("parquet").option("path", late_dir), f"{checkpoint_dir}/late", available_now,
-         trigger_seconds)
-    return _run(on_time.writeStream.outputMode("append").foreachBatch(each_batch), f"{checkpoint_dir}/minutes",
-                available_now, trigger_seconds)
+    return run_batches(records, each_batch, checkpoint_dir, available_now, trigger_seconds)
 
 
 def stream_event_time_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,25 +283,31 @@ def stream_error_alerts(spark: SparkSession, data_dir: str, min_requests: int =
 
 
 def start_error_alerts(records: DataFrame, alerts_dir: str, checkpoint_dir: str, *, min_requests: int = 20,
-                       max_error_rate: float = 0.05, delay: str = "10 minutes",
-                       available_now: bool = False, trigger_seconds: int = 2) -> StreamingQuery:
-    """Publish each (minute, uri) alert once, when its minute is final under an event-time watermark."""
-    spans = span_rows(decode_traces(records.select("value")), [], kinds=("server",))
-    per_minute = (spans.withColumn("minute_ts", F.timestamp_seconds(minute_of(F.col("epoch_second"))))
-                  .withWatermark("minute_ts", delay)
-                  .groupBy("minute_ts", "uri").agg(F.count(F.lit(1)).alias("requests"),
-                                                   F.count(F.when(is_failure(F.col("http_status")), 1)).alias("errors")))
-    alerts = (per_minute.withColumn("error_rate", F.col("errors") / F.col("requests"))
-              .where((F.col("requests") >= min_requests) & (F.col("error_rate") >= max_error_rate))
-              .select(F.unix_seconds("minute_ts").alias("minute_second"), "uri", "requests", "errors", "error_rate"))
-    return _run(alerts.writeStream.format("parquet").option("path", alerts_dir).outputMode("append"), checkpoint_dir,
-                available_now, trigger_seconds)
+                       max_error_rate: float = 0.05, partitions: int = 1, available_now: bool = False,
+                       trigger_seconds: int = 2) -> StreamingQuery:
+    """Publish each (minute, uri) alert once, ten minutes after the minute's end by the slowest partition.
 
+    Requests that arrive after that no longer count towards an alert.
+    """
+    def rows(batch: DataFrame) -> DataFrame:
+        spans = span_rows(decode_traces(spread(batch).select("arrival_ts", "value")), ["arrival_ts"], kinds=("server",))
+        minute = spans.withColumn("minute_second", minute_of(F.col("epoch_second"))).withColumn("close_ms", minute_close_ms(F.col("minute_second")))
+        return (minute.where(F.unix_millis("arrival_ts") <= F.col("close_ms")).groupBy("close_ms", "minute_second", "uri")
+                .agg(F.count(F.lit(1)).alias("requests"), F.count(F.when(is_failure(F.col("http_status")), 1)).alias("errors")))
 
-def stream_top_hosts_per_minute(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
-    """Per arrival minute, the ``n`` hosts sending the most rows and their share of the minute."""
-    rows = read_trace_records(spark, data_dir).select(truncate_ts(F.col("arrival_ts"), 60).alias("minute_ts"), "key")
-    per_host = rows.groupBy("minute_ts", "key").agg(F.count(F.lit(1)).alias("records"))
+    def merge(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("close_ms", "minute_second", "uri").agg(F.sum("requests").alias("requests"), F.sum("errors").alias("errors"))
+
+    def publish(closed: DataFrame, number: int) -> None:
+        rates = closed.drop("close_ms").withColumn("error_rate", F.col("errors") / F.col("requests"))
+        table_writer(alerts_dir)(rates.where((F.col("requests") >= min_requests) & (F.col("error_rate") >= max_error_rate)), number)
+
+    return ClosingJob(records.sparkSession, checkpoint_dir, rows=rows, merge=merge, publish=publish,
+                      partitions=partitions).start(records, available_now, trigger_seconds)
+
+
+def top_hosts(per_host: DataFrame, n: int) -> DataFrame:
+    """The ``n`` hosts with the most records of each minute, from counts per (minute_ts, key)."""
     minute = Window.partitionBy("minute_ts")
     ranked = per_host.select(
         "minute_ts", "key", "records", (F.col("records") / F.sum("records").over(minute)).alias("share"),
@@ -289,35 +315,45 @@ def stream_top_hosts_per_minute(spark: SparkSession, data_dir: str, n: int = 3)
     return ranked.where(F.col("rank") <= n).select("minute_ts", F.col("rank").cast("int"), "key", "records", "share")
 
 
-def start_top_hosts(records: DataFrame, table_dir: str, checkpoint_dir: str, *, delay: str = "10 minutes",
+def arrival_minute() -> list[Column]:
+    """The minute in which a record arrived, and the last millisecond of it."""
+    minute = truncate_ts(F.col("arrival_ts"), 60)
+    return [minute.alias("minute_ts"), (F.unix_millis(minute) + 59_999).alias("close_ms")]
+
+
+def stream_top_hosts_per_minute(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """Per arrival minute, the ``n`` hosts sending the most rows and their share of the minute."""
+    rows = read_table(spark, data_dir, "trace_records").select(arrival_minute()[0], "key")
+    return top_hosts(rows.groupBy("minute_ts", "key").agg(F.count(F.lit(1)).alias("records")), n)
+
+
+def start_top_hosts(records: DataFrame, table_dir: str, checkpoint_dir: str, *, n: int = 3, partitions: int = 1,
                     available_now: bool = False, trigger_seconds: int = 2) -> StreamingQuery:
-    """Running row counts per (arrival minute, host), upserted per batch; the top hosts are read from the table."""
-    counts = (records.withWatermark("arrival_ts", delay)
-              .groupBy(F.window("arrival_ts", "1 minute").alias("_w"), "key")
-              .agg(F.count(F.lit(1)).alias("records"))
-              .select(F.col("_w.start").alias("minute_ts"), "key", "records"))
+    """Publish the ``n`` busiest hosts of each arrival minute once all partitions have passed it."""
+    def rows(batch: DataFrame) -> DataFrame:
+        return batch.select(*arrival_minute(), "key").groupBy("minute_ts", "close_ms", "key").agg(F.count(F.lit(1)).alias("records"))
 
-    def each_batch(changed: DataFrame, batch_id: int) -> None:
-        table_writer(table_dir)(changed, batch_id)
+    def merge(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("minute_ts", "close_ms", "key").agg(F.sum("records").alias("records"))
 
-    return _run(counts.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint_dir, available_now,
-                trigger_seconds)
+    def publish(closed: DataFrame, number: int) -> None:
+        table_writer(table_dir)(top_hosts(closed, n), number)
+
+    return ClosingJob(records.sparkSession, checkpoint_dir, rows=rows, merge=merge, publish=publish,
+                      partitions=partitions).start(records, available_now, trigger_seconds)
 
 
-def start_arrival_lag_monitor(records: DataFrame, out_dir: str, checkpoint_dir: str, *, delay: str = "2 minutes",
+def start_arrival_lag_monitor(records: DataFrame, out_dir: str, checkpoint_dir: str, *, partitions: int = 1,
                               available_now: bool = False, trigger_seconds: int = 2) -> StreamingQuery:
-    """Arrival delay per partition and arrival minute, emitted once per closed minute."""
-    dec = decode_traces(records.select(*ID, "arrival_ts", "value"))
-    first_sr = F.expr("try_element_at(filter(_trace_items, e -> e.type = 'SR'), 1).timestamp_ms")
-    from spantally.operators.spans import explode_rows
-    lags = (explode_rows(dec, ["partition", "arrival_ts"], F.array(first_sr), "event_ms")
-            .withColumn("lag_ms", F.try_subtract(F.unix_millis("arrival_ts"), F.col("event_ms"))))
-    per_minute = (lags.withWatermark("arrival_ts", delay)
-                  .groupBy("partition", F.window("arrival_ts", "1 minute").alias("_w"))
-                  .agg(F.count(F.lit(1)).alias("records"), F.min("lag_ms").alias("min_lag_ms"),
-                       F.max("lag_ms").alias("max_lag_ms"), F.avg("lag_ms").alias("avg_lag_ms"))
-                  .select("partition", F.col("_w.start").alias("minute_ts"), "records", "min_lag_ms", "max_lag_ms",
-                          "avg_lag_ms"))
-    return _run(per_minute.writeStream.format("parquet").option("path", out_dir).outputMode("append"), checkpoint_dir,
-                available_now, trigger_seconds)
+    """Publish the arrival delay per partition and arrival minute once all partitions have passed the minute.
+
+    Records are kept apart until then, so redelivered copies count once.
+    """
+    def rows(batch: DataFrame) -> DataFrame:
+        return record_lags(spread(batch)).select(*ID, *arrival_minute(), "lag_ms")
+
+    def publish(closed: DataFrame, number: int) -> None:
+        table_writer(out_dir)(lag_summaries(closed), number)
 
+    return ClosingJob(records.sparkSession, checkpoint_dir, rows=rows, merge=DataFrame.distinct, publish=publish,
+                      partitions=partitions).start(records, available_now, trigger_seconds)
