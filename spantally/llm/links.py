@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spantally.llm.rows import slices
 from spantally.sources.storage import ensure_checkpoint_dir
 
 #: Rows compared at once; larger groups are dealt into tiles, and each pair of tiles is a unit of work.
@@ -74,6 +75,56 @@ def units(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Tab
         yield pa.Table.from_batches(held)
 
 
+def to_least(keys: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The least name of each distinct key, and an edge to it from every other name of that key."""
+    order = np.lexsort((names, keys))
+    keys, names = keys[order], names[order]
+    first = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
+    least = names[first][np.cumsum(first) - 1]
+    other = names != least
+    return keys[first], names[first], names[other], least[other]
+
+
+def meetings(places: DataFrame, keys: list[str]) -> DataFrame:
+    """Edges (a, b) that join all names sharing a value in one of the columns ``keys``: b is the least name.
+
+    Each task first joins the names it holds, and sends on one name for each
+    key, so frequent keys stay small.  The pairs travel once, packed by slices of the keys.
+    """
+    parts = slices(places.sparkSession)
+
+    def packed(first: np.ndarray, second: np.ndarray) -> list[pa.Array]:
+        part = (first.view(np.uint64) % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        ends = np.searchsorted(part[order], np.arange(parts + 1)).astype(np.int32)
+        return [pa.ListArray.from_arrays(pa.array(ends), pa.array(v[order])) for v in (first, second)]
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def send(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+            table = pa.Table.from_batches(held)
+            values = np.concatenate([table[k].to_numpy() for k in keys])
+            key, name, a, b = to_least(values, np.tile(table["name"].to_numpy(), len(keys)))
+            return pa.RecordBatch.from_arrays([pa.array(np.arange(parts)), *packed(key, name), *packed(a, b)],
+                                              names=["part", "key", "name", "a", "b"])
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if len(held) == 50:
+                yield send(held)
+                held = []
+        if held:
+            yield send(held)
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for unit in units(batches, ["part"]):
+            key, name, a, b = (unit[c].combine_chunks().flatten().to_numpy() for c in ("key", "name", "a", "b"))
+            _, _, more, least = to_least(key, name)
+            yield pa.RecordBatch.from_arrays([pa.array(np.append(a, more)), pa.array(np.append(b, least))], names=["a", "b"])
+
+    return (places.select("name", *keys).mapInArrow(deal, "part long, key array<long>, name array<long>, a array<long>, b array<long>")
+            .repartition("part").sortWithinPartitions("part").mapInArrow(meet, "a long, b long"))
+
+
 def joined(linked: np.ndarray) -> np.ndarray:
     """The first row that each row reaches in a symmetric matrix of links."""
     label = np.arange(len(linked))

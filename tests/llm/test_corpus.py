@@ -232,3 +232,12 @@ def test_empty_tables(spark, empty, scratch):
                    near_vectors.near_vectors(vectors), passage_copies.repeated_passages(empty), toxicity.toxicity(empty, model),
                    resharding.reshard(empty, F.lit(0), [1, 1], f"{scratch}/shards")):
         assert result.count() == 0
+
+
+def test_names_that_share_a_key_meet(spark):
+    """Names 1, 5 and 9 share values of the first column, 5 and 7 one of the second; 3 is alone, and so are negative keys of one name."""
+    from spantally.llm.links import components, meetings
+    rows = [(1, 10, 100), (5, 10, 200), (9, 10, 300), (7, 20, 200), (3, 30, 10 ** 6), (4, -5, -6), (4, -5, -6)]
+    places = spark.createDataFrame(rows, "name long, k0 long, k1 long").repartition(3)
+    assert {tuple(r) for r in components(meetings(places, ["k0", "k1"])).collect()} == {(n, 1) for n in (1, 5, 7, 9)}
+    assert meetings(places.limit(0), ["k0", "k1"]).count() == 0
