@@ -70,8 +70,9 @@ def jaccard(threshold: float):
         order = np.argsort(column, kind="stable")
         row, column = row[order], column[order]
         both = np.zeros((len(sets), len(sets)), np.float32)
-        width = 4096
-        for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        columns = int(column[-1]) + 1 if len(column) else 0
+        width = min(columns, 4096)
+        for start in range(0, columns, width or 1):
             a, b = np.searchsorted(column, [start, start + width])
             holds = np.zeros((len(sets), width), np.float32)
             holds[row[a:b], column[a:b] - start] = 1
