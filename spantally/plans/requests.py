@@ -137,3 +137,53 @@ def fanout_latency_regression(spark: SparkSession, data_dir: str) -> DataFrame:
         "uri", "n", (F.col("_my") - slope * F.col("_mx")).alias("intercept_ms"), slope.alias("per_call_ms"),
         F.when(F.col("_ylo") < F.col("_yhi"), F.col("_cxy") * F.col("_cxy") / (F.col("_vx") * F.col("_vy")))
         .alias("r2"))
+
+
+# For each server span its critical path, built backwards: of the calls inside it, latest end first, each one
+# that ends before the call after it starts.  ``~x`` reverses the order of longs without overflow.
+_CHAIN_SQL = f"""transform(filter({ITEMS}, s -> s.kind = 'server'), s -> named_struct(
+  'close_pos', s.pos,
+  'uri', s.uri,
+  'duration_ms', s.duration_ms,
+  'chain', aggregate(
+      array_sort(transform(
+          filter({ITEMS}, c -> c.kind = 'client' AND c.pos > s.open_pos AND c.pos < s.pos AND c.start_ms < c.timestamp_ms
+                               AND c.start_ms >= s.start_ms AND c.timestamp_ms <= s.timestamp_ms),
+          c -> named_struct('latest', ~c.timestamp_ms, 'start_ms', c.start_ms, 'last', ~c.pos,
+                            'call', named_struct('close_pos', c.pos, 'uri', c.uri, 'duration_ms', c.duration_ms)))),
+      named_struct('reach', {2**63 - 1}L, 'chain', CAST(array() AS ARRAY<STRUCT<close_pos: INT, uri: STRING, duration_ms: BIGINT>>)),
+      (acc, c) -> IF(~c.latest <= acc.reach, named_struct('reach', c.start_ms, 'chain', concat(array(c.call), acc.chain)), acc),
+      acc -> acc.chain)))"""
+
+
+def slow_call_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request, the chain of downstream calls on its critical path and the call that takes longest.
+
+    ``own_ms`` is the request's time outside the chain.  Calls that reach beyond the request or take no time are left out.
+    """
+    rows = explode_rows(_decoded(spark, data_dir), ID, F.expr(_CHAIN_SQL), "_c").select(*ID, "_c.*").distinct()
+    slowest = F.array_max(F.transform("chain", lambda c, i: F.struct(c["duration_ms"].alias("ms"), i.alias("place"), c["uri"].alias("uri"))))
+    return rows.withColumn("_slowest", slowest).select(
+        *ID, "close_pos", "uri", "duration_ms", "chain",
+        F.aggregate("chain", F.col("duration_ms"), lambda left, c: left - c["duration_ms"]).alias("own_ms"),
+        F.col("_slowest.uri").alias("slowest_uri"), F.col("_slowest.ms").alias("slowest_ms"))
+
+
+# Each server span with every downstream call that closed between its SR and its SS.
+_CALLS_SQL = f"""flatten(transform(filter({ITEMS}, s -> s.kind = 'server'), s -> transform(
+  filter({ITEMS}, c -> c.kind = 'client' AND c.pos > s.open_pos AND c.pos < s.pos), c -> named_struct(
+    'close_pos', s.pos, 'uri', s.uri, 'request_status', s.http_status, 'service', c.uri, 'call_status', c.http_status))))"""
+
+
+def failure_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request URI and called service: how often requests fail when a call to it failed, and when none did."""
+    calls = explode_rows(_decoded(spark, data_dir), ID, F.expr(_CALLS_SQL), "_c").select(
+        *ID, "_c.close_pos", "_c.uri", "_c.service", is_failure(F.col("_c.request_status")).alias("failed"),
+        is_failure(F.col("_c.call_status")).alias("call_failed"))
+    # Repeated calls and redelivered copies collapse in the same step.
+    requests = calls.groupBy(*ID, "close_pos", "uri", "service", "failed").agg(F.max("call_failed").alias("hit"))
+    counts = requests.groupBy("uri", "service").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if("hit").alias("hit"),
+        F.count_if(F.col("hit") & F.col("failed")).alias("hit_failed"), F.count_if(~F.col("hit") & F.col("failed")).alias("spared_failed"))
+    return counts.withColumns({"hit_fail_rate": F.try_divide("hit_failed", "hit"),
+                               "spared_fail_rate": F.try_divide("spared_failed", F.col("requests") - F.col("hit"))})

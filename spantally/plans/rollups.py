@@ -9,6 +9,8 @@ plans with a map-side group limit, so no task ever sorts a whole hot group.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -241,3 +243,33 @@ def span_label_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     spans = topic_spans(spark, data_dir, dedupe=False, kinds=("client",))
     spans = spans.select(hour_of(F.col("epoch_second")).alias("hour_second"), "label", "duration_ms")
     return with_mean(latency_stats(spans, ("hour_second", "label")))
+
+
+def latency_before_after_deploy(spark: SparkSession, data_dir: str,
+                                deploy_ts: datetime = datetime(2026, 3, 2, 11, tzinfo=timezone.utc)) -> DataFrame:
+    """Per span kind and URI, whether spans that start after ``deploy_ts`` are slower than those before it.
+
+    ``slower_share`` is the chance that a span after the deploy takes longer
+    than one before it (ties count half), ``z`` the normal score of the
+    Mann-Whitney rank test with correction for ties.  Spans are counted per
+    duration first, so ranks need no sort of single spans.
+    """
+    after = F.col("start_ms") >= int(deploy_ts.timestamp() * 1000)
+    spans = topic_spans(spark, data_dir, dedupe=False, distinct=True)
+    counts = spans.groupBy("kind", "uri", "duration_ms").agg(F.count_if(~after).alias("b"), F.count_if(after).alias("a"))
+    whole = Window.partitionBy("kind", "uri")
+    upto = whole.orderBy("duration_ms").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumns({f"{c}_{name}": F.sum(c).over(w) for c in ("b", "a") for name, w in (("upto", upto), ("all", whole))})
+    tied = (F.col("b") + F.col("a")).cast("double")
+    sums = ranked.groupBy("kind", "uri").agg(
+        F.sum("b").alias("before_spans"), F.sum("a").alias("after_spans"),
+        *[F.min(F.when((F.col(f"{c}_all") > 0) & (2 * F.col(f"{c}_upto") >= F.col(f"{c}_all")), F.col("duration_ms"))).alias(name)
+          for c, name in (("b", "before_p50_ms"), ("a", "after_p50_ms"))],
+        F.sum(F.col("a") * (F.col("b_upto") - F.col("b") / 2)).alias("w"), F.sum(tied * tied * tied - tied).alias("ties"),
+        F.count(F.lit(1)).alias("durations"))
+    pairs = F.col("before_spans").cast("double") * F.col("after_spans")
+    n = (F.col("before_spans") + F.col("after_spans")).cast("double")
+    spread = F.sqrt(pairs / 12 * (n + 1 - F.try_divide(F.col("ties"), n * (n - 1))))
+    return sums.select("kind", "uri", "before_spans", "after_spans", "before_p50_ms", "after_p50_ms",
+                       F.try_divide(F.col("w"), pairs).alias("slower_share"),
+                       F.when((pairs > 0) & (F.col("durations") > 1), F.try_divide(F.col("w") - pairs / 2, spread)).alias("z"))

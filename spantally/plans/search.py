@@ -49,12 +49,12 @@ def distinct_queries_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
     HLL sketches are built per task and unioned, so the shuffle carries small
     fixed-size sketches instead of the query strings; small groups are counted
-    exactly by the sketch's list mode.
+    exactly by the sketch's list mode.  Sketches skip empty texts, so every query gets a leading ``?``.
     """
     sr = server_receives(spark, data_dir)
     return sr.groupBy(_hour("timestamp_ms").alias("hour_second"), "request_path").agg(
         F.count(F.lit(1)).alias("sr_count"),
-        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("request_query", HLL_LG_K)), F.lit(0))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("?"), "request_query"), HLL_LG_K)), F.lit(0))
         .cast("long").alias("distinct_queries"))
 
 
