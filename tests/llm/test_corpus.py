@@ -178,6 +178,22 @@ def test_repeated_passages_are_found_in_other_text(docs, texts):
     assert not any(found[i].n_passages for i in range(8))
 
 
+def test_repeated_passages_with_a_changed_word_are_found_whole(spark):
+    """Passages of 51 words with one word changed, at 0.81 or more, and unchanged ones of 20 words."""
+    rng = random.Random(12)
+    rows, expected = [], {}
+    for i in range(60):
+        source = words(rng, 150).split()
+        passage = source[40:91] if i % 2 else source[40:60]
+        if i % 2:
+            passage[5 + i % 41] = "changed"
+        before = words(rng, 30) + " "
+        rows += [(i, " ".join(source)), (100 + i, before + " ".join(passage) + " " + words(rng, 30))]
+        expected[100 + i] = [(len(before.encode()), len((before + " ".join(passage)).encode()), i)]
+    found = passage_copies.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: [tuple(p) for p in r.passages] for r in found if r.n_passages} == expected
+
+
 def test_resharding_balances_bytes_and_moves_the_least(docs, texts, scratch):
     assert resharding.cheapest_flow({0: 10, 1: 2}, [6, 6], lambda i, j: float(i != j)) == {(0, 0): 6, (0, 1): 4, (1, 1): 2}
     small = docs.where("length(text) < 1000")
