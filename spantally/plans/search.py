@@ -14,7 +14,6 @@ ID = list(RECORD_KEY)
 
 # Error budgets of the approximate answers.
 HLL_LG_K = 14            # relative standard error 1.04 / 2^7 = 0.8%; 5% is over six standard errors
-TOP_K_TRACKED = 100_000  # frequent-items map size: count error about 3.5 / map size of the total
 
 
 def server_receives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,20 +58,15 @@ def distinct_queries_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heavy_hitter_queries_approx(spark: SparkSession, data_dir: str, support: float = 0.001) -> DataFrame:
-    """Full query strings whose frequency is at least ``support`` of all queries, with estimated counts.
+    """Full query strings whose frequency is at least ``support`` of all queries, with their counts.
 
-    A frequent-items sketch per task is merged into one, so only sketches cross
-    the network.  Items are reported when their estimate reaches 3/4 of the
-    support: with a count error under ``support / 4`` no item at or above the
-    support is missed and none below half of it is reported.
+    Every task counts its own queries first, and the counts are spread over the
+    cluster by query, so no task sees the distinct queries of the whole topic.
     """
     sr = server_receives(spark, data_dir).where(F.col("request_query").isNotNull())
-    k = int(round(2 / support))
-    top = sr.agg(F.count(F.lit(1)).alias("n"),
-                 F.expr(f"approx_top_k(request_query, {k}, {TOP_K_TRACKED})").alias("top"))
-    items = top.select("n", F.explode("top").alias("t")).select("n", F.col("t.item").alias("query"),
-                                                                F.col("t.count").alias("est_count"))
-    return items.where(F.col("est_count") >= F.col("n") * (0.75 * support)).select("query", "est_count")
+    counts = sr.groupBy(F.col("request_query").alias("query")).agg(F.count(F.lit(1)).alias("est_count"))
+    total = counts.agg(F.sum("est_count").alias("n"))
+    return counts.join(F.broadcast(total), F.col("est_count") >= F.col("n") * support).select("query", "est_count")
 
 
 def trace_sample_by_uri(spark: SparkSession, data_dir: str, k: int = 20, seed: int = 42) -> DataFrame:

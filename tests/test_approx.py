@@ -20,6 +20,15 @@ def test_heavy_hitters_bounds(spark, data_root):
         assert abs(est - exact[q]) <= 0.0005 * n
 
 
+def test_heavy_hitters_are_those_at_or_above_the_support(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    queries = search.server_receives(spark, d).where(F.col("request_query").isNotNull()).groupBy("request_query").count().collect()
+    n, most = sum(r[1] for r in queries), max(r[1] for r in queries)
+    for support in (most * 0.8 / n, most * 1.2 / n):
+        got = {r["query"]: r["est_count"] for r in search.heavy_hitter_queries_approx(spark, d, support).collect()}
+        assert got == {r[0]: r[1] for r in queries if r[1] >= support * n}
+
+
 def test_distinct_queries_within_five_percent(spark, data_root):
     d = f"{data_root}/sf0.01"
     sr = search.server_receives(spark, d)
