@@ -111,20 +111,24 @@ def uri_latency_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4,
         "uri", F.col("cluster").cast("int"), "spans", "p50_ms", "p90_ms", "p99_ms", "error_share", "alert_threshold_ms")
 
 
+#: A backlog may deliver requests a week late; what claims to be older has a wrong clock.
+LONGEST_DELAY = 7 * 86_400
+
+
 def request_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast server request counts per URI for the hour after the topic's last arrival, from a least-squares trend.
 
     A URI's history runs from the first minute it was requested to the common
     end; minutes without requests count as zero.  The fitted line count = a +
     b * minute is summed over the next 60 minutes, floored at zero per minute.
-    Requests that claim a time outside the topic's arrival period have a wrong
-    clock and take no part.
+    Requests that arrived more than :data:`LONGEST_DELAY` seconds after the time they claim, or claim one
+    after the last arrival, have a wrong clock and take no part.
     """
-    spans = topic_spans(spark, data_dir, dedupe=False, kinds=("server",)).where(F.col("uri").isNotNull())
-    arrival = minute_of(F.unix_seconds("arrival_ts"))
-    period = read_table(spark, data_dir, "trace_records").agg(F.min(arrival).alias("begin"), F.max(arrival).alias("end"))
+    spans = (topic_spans(spark, data_dir, dedupe=False, kinds=("server",), extra_cols=("arrival_ts",))
+             .where(F.col("uri").isNotNull() & (F.unix_seconds("arrival_ts") - F.col("epoch_second") <= LONGEST_DELAY)))
+    period = read_table(spark, data_dir, "trace_records").agg(F.max(minute_of(F.unix_seconds("arrival_ts"))).alias("end"))
     counts = spans.groupBy("uri", minute_of(F.col("epoch_second")).alias("minute_second")).agg(F.count(F.lit(1)).alias("y"))
-    inside = counts.join(F.broadcast(period), F.col("minute_second").between(F.col("begin"), F.col("end")))
+    inside = counts.join(F.broadcast(period), F.col("minute_second") <= F.col("end"))
     # Minutes are counted back from the common end, so the sums over all minutes of a history need no rows for the empty ones.
     x = (F.col("minute_second") - F.col("end")) / 60
     sums = inside.groupBy("uri", "end").agg((F.lit(1) - F.min(x)).alias("n"), F.sum("y").cast("double").alias("sy"),

@@ -26,6 +26,13 @@ def test_forecast_is_the_least_squares_line_over_all_minutes(spark, data_root):
         assert np.isclose(found[uri]["forecast_requests"], expected, atol=1e-6), uri
 
 
+def test_forecast_counts_requests_that_a_backlog_delivers_late(spark, data_root, scratch):
+    records = read_table(spark, f"{data_root}/sf0.001", "trace_records")
+    records.withColumn("arrival_ts", F.expr("arrival_ts + INTERVAL 2 DAYS")).write.parquet(f"{scratch}/trace_records.parquet")
+    on_time = {r["uri"] for r in models.request_volume_forecast(spark, f"{data_root}/sf0.001").collect()}
+    assert {r["uri"] for r in models.request_volume_forecast(spark, scratch).collect()} >= on_time
+
+
 def test_classifier_scores_every_request(spark, data_root):
     data = f"{data_root}/sf0.001"
     rows = models.slow_request_classifier(spark, data).collect()
