@@ -1,9 +1,8 @@
-"""Near copies of documents: a Jaccard join on word n-grams by a MinHash LSH forest.
+"""Near copies of documents: a Jaccard join on word n-grams by MinHash banding.
 
 A document's signature has a label in each tree, a row of minimum hashes.
-Labels that agree in a prefix stand side by side in the sorted tree.  Matching
-starts with whole labels and shortens the prefix until pairs at the similarity
-threshold are met with the target recall.  Documents that meet in any tree form
+Documents meet in a tree if their labels agree in a prefix.  Its length is the same for all: the
+longest at which pairs at the similarity threshold meet with the target recall.  Documents that meet in any tree form
 blocks, and within blocks the exact similarity of the n-gram sets decides.
 """
 
