@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spantally.llm.bpe_chunks import encode_decode
 from spantally.llm.exact_copies import exact_copies
+from spantally.llm.language_model import score_texts
 from spantally.llm.long_repeats import without_repeats
 from spantally.llm.near_copies import near_copies
 from spantally.llm.near_vectors import near_vectors
@@ -81,3 +82,10 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = reshard(documents(spark, data_dir), by_source, [1.0] * SHARDS, fresh_dir(spark, "shards"))
     return placed.select("row.doc_id", "size", F.crc32(F.coalesce("row.text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"),
                          F.col("shard").cast("int"), F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"), "previous_shard")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every text by an attention model and by word frequencies; every fifth document is held out from learning."""
+    fifth = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    scores = score_texts(documents(spark, data_dir), ~fifth, tokenizer_path())
+    return scores.select("doc_id", fifth.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
