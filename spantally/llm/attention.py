@@ -28,32 +28,30 @@ def initial(units: int, outputs: int, window: int, seed: int = 0) -> Parameters:
             "output": matrix(HIDDEN, outputs + 1, 0.02), "output_bias": np.zeros(outputs + 1, np.float32)}
 
 
-def attend(p: Parameters, units: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Queries, keys, values, attention, its input with its result, and the hidden layer for ``units`` (windows, places).
+def attend(p: Parameters, units: np.ndarray, last: int | None = None) -> tuple[np.ndarray, ...]:
+    """For the ``last`` places (all by default) of ``units`` (windows, places): queries, keys, values, attention, its input with its result, hidden layer.
 
     Every place attends to itself and those before it; later ones are masked.
+    Attention comes without its division by the sum over the places.
     """
     places = units.shape[1]
     x = p["embedding"][units]
-    q, k, v = (x @ p[name] for name in ("query", "key", "value"))
-    away = np.arange(places)[:, None] - np.arange(places)
+    own = x if last is None else x[:, -last:]
+    q, k, v = own @ p["query"], x @ p["key"], x @ p["value"]
+    away = (np.arange(places)[:, None] - np.arange(places))[-own.shape[1]:]
     weight = q @ k.transpose(0, 2, 1)
     weight += np.where(away >= 0, p["distance"][np.abs(away)], np.float32(-1e9))
     np.exp(np.minimum(weight, 60, out=weight), out=weight)
-    weight /= weight.sum(-1, keepdims=True)
-    both = np.concatenate([x, weight @ v], axis=-1)
+    both = np.concatenate([own, (weight @ v) / weight.sum(-1, keepdims=True)], axis=-1)
     return q, k, v, weight, both, np.maximum(both @ p["hidden"] + p["hidden_bias"], 0)
 
 
-def choose(p: Parameters, hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Softmax over the outputs, and the share of the counted probability, for rows of the hidden layer."""
+def choose(p: Parameters, hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For rows of the hidden layer: weights of the outputs, their sums, and the share of the counted probability."""
     z = hidden @ p["output"]
     z += p["output_bias"]
-    np.exp(np.clip(z, -60, 60, out=z), out=z)
-    share = z[:, -1] / (1 + z[:, -1])
-    z = z[:, :-1]
-    z /= z.sum(1, keepdims=True)
-    return z, share
+    np.exp(np.minimum(z, 60, out=z), out=z)
+    return z[:, :-1], z[:, :-1].sum(1), z[:, -1] / (1 + z[:, -1])
 
 
 def train(units: np.ndarray, counted: np.ndarray, inside: np.ndarray, number: int, outputs: int = 128, steps: int = 2000,
@@ -81,8 +79,10 @@ def gradient(p: Parameters, rows: np.ndarray, counted: np.ndarray, inside: np.nd
     """Gradient of the mean negative log-likelihood."""
     units, target = rows[:, :-1], np.minimum(rows[:, 1:].ravel(), outputs - 1)
     q, k, v, weight, both, hidden = attend(p, units)
+    weight /= weight.sum(-1, keepdims=True)
     flat, at = hidden.reshape(-1, HIDDEN), np.arange(len(target))
-    soft, share = choose(p, flat)
+    soft, total, share = choose(p, flat)
+    soft = soft / total[:, None]
     own = soft[at, target] * inside
     mixed = (share * counted + (1 - share) * own + 1e-30) * len(target)
     pull = (1 - share) * own / mixed
@@ -118,7 +118,10 @@ def score(p: Parameters, units: np.ndarray, counted: np.ndarray, inside: np.ndar
     more = max(0, -(-(steps - window) // half))
     padded = np.zeros(window + half * more, units.dtype)
     padded[:steps] = units[:-1]
-    hidden = attend(p, np.lib.stride_tricks.sliding_window_view(padded, window)[::half])[-1]
-    soft, share = choose(p, np.concatenate([hidden[0], hidden[1:, half:].reshape(-1, HIDDEN)])[:steps])
-    own = soft[np.arange(steps), np.minimum(units[1:], outputs - 1)] * inside
+    rows = np.lib.stride_tricks.sliding_window_view(padded, window)[::half]
+    hidden = attend(p, rows[:1])[-1][0]
+    if more:
+        hidden = np.concatenate([hidden, attend(p, rows[1:], half)[-1].reshape(-1, HIDDEN)])
+    weight, total, share = choose(p, hidden[:steps])
+    own = weight[np.arange(steps), np.minimum(units[1:], outputs - 1)] / total * inside
     return np.log10(share * counted + (1 - share) * own + 1e-30)
