@@ -1,114 +1,87 @@
 """Token counts of documents from the counts of their distinct pre-tokens.
 
-A space between two characters that are not white space always starts a new
-pre-token, so the stretches between such spaces share no token and a
-document's count is the sum over its stretches.  Each distinct stretch of the
-corpus is encoded once; documents only ever hold stretches and frequencies.
+A tokenizer cuts a text into pre-tokens (words with the space before them,
+numbers, punctuation, white space) and encodes each on its own, so a document's count is the sum
+over its pre-tokens.  Those that several documents of a block hold are encoded in the block's task; each of the
+others travels with the documents it stands in and is encoded where they meet.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spantally.llm.rows import text_of
-from spantally.llm.tokens import encoder
-from spantally.sources.storage import ensure_checkpoint_dir
+from spantally.llm.tokens import SPLIT_PATTERN, encoder
 
-#: A space at which a text can be cut without changing its tokens.
-CUT = re.compile(r"(?<=\S) (?=\S)")
-#: Distinct stretches a task gathers before it passes them on.
-MAX_GATHERED = 300_000
-#: Longest frequent stretch, in characters; with the number of stretches it bounds what is broadcast.
-MAX_FREQUENT_CHARS = 32
+#: Pre-tokens whose sizes a task keeps for its next blocks.
+MAX_KEPT = 500_000
+ROW = "row long, doc_id long, piece string, freq long, known long, n_bytes long"
 
 
-def stretches(text: str) -> Counter[str]:
-    """How often each stretch occurs.
+class Splitter:
+    """Counts the pre-tokens of texts; special strings of the tokenizer stand for themselves."""
 
-    Stretches are named without their leading space; the first one, which has
-    none, is marked by a space in front.
-    """
-    parts = text.split(" ")
-    found = Counter(parts)
-    if any(not s or s[0].isspace() or s[-1].isspace() for s in found):
-        parts = CUT.split(text)
-        found = Counter(parts)
-    found[parts[0]] -= 1
-    if not found[parts[0]]:
-        del found[parts[0]]
-    found[" " + parts[0]] += 1
-    return found
-
-
-def spelled(stretch: str) -> str:
-    """The text of a stretch as :func:`stretches` names it."""
-    return stretch[1:] if stretch.startswith(" ") else " " + stretch
-
-
-def vocabulary(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Every distinct stretch of the corpus with its frequency and number of tokens: stretch, freq, n_tokens."""
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[str] = Counter()
-        for batch in batches:
-            for text in batch["text"].to_pylist():
-                found.update(stretches(text))
-                if len(found) > MAX_GATHERED:
-                    yield pa.RecordBatch.from_pydict({"stretch": list(found), "freq": list(found.values())})
-                    found.clear()
-        yield pa.RecordBatch.from_pydict({"stretch": pa.array(found, pa.string()), "freq": pa.array(found.values(), pa.int64())})
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = encoder(tokenizer)
-        for batch in batches:
-            sizes = [len(model.encode(spelled(s))) for s in batch["stretch"].to_pylist()]
-            yield batch.append_column("n_tokens", pa.array(sizes, pa.int64()))
+    def __init__(self, special: dict[str, int]):
+        self._special = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True)))) if special else None
+        self._pieces = regex.compile(SPLIT_PATTERN)
 
-    return (docs.select(text_of().alias("text")).mapInArrow(gather, "stretch string, freq long")
-            .groupBy("stretch").agg(F.sum("freq").alias("freq"))
-            .mapInArrow(measure, "stretch string, freq long, n_tokens long"))
+    def __call__(self, text: str) -> Counter[str]:
+        if self._special and self._special.search(text):
+            found = Counter(self._special.findall(text))
+            for part in self._special.split(text):
+                found.update(self._pieces.findall(part))
+            return found
+        return Counter(self._pieces.findall(text))
 
 
-def token_counts(docs: DataFrame, tokenizer: str, limit: int = 512, frequent: int = 100_000) -> DataFrame:
+def token_counts(docs: DataFrame, tokenizer: str, limit: int = 512) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_bytes, n_tokens, over_limit (more than ``limit`` tokens).
 
-    The ``frequent`` commonest stretches are looked up in each task; the rest
-    are joined.  Null and empty texts have no tokens.
+    Null and empty texts have no tokens.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    known = vocabulary(docs, tokenizer).checkpoint()
-    common = dict(known.where(F.length("stretch") <= MAX_FREQUENT_CHARS).orderBy(F.desc("freq"), "stretch")
-                  .limit(frequent).select("stretch", "n_tokens").toPandas().itertuples(index=False))
-    shared = docs.sparkSession.sparkContext.broadcast(common)
-
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes = shared.value
+        model = encoder(tokenizer)
+        pieces, sizes = Splitter(model.special), {}
         for batch in batches:
+            texts = batch["text"].to_pylist()
+            found = [pieces(t) for t in texts]
+            holders = Counter(p for counts in found for p in counts)
+            if len(sizes) > MAX_KEPT:
+                sizes.clear()
+            sizes.update((p, len(model.encode(p))) for p, n in holders.items() if n > 1 and p not in sizes)
             rows: list[tuple[int, int | None, str, int, int, int]] = []
-            for row, doc, text in zip(*(batch[c].to_pylist() for c in ("row", "doc_id", "text"))):
-                total, rare = 0, []
-                for stretch, freq in stretches(text).items():
-                    if stretch in sizes:
-                        total += freq * sizes[stretch]
-                    else:
-                        rare.append((stretch, freq))
-                # The first row has what is known; without rare stretches it has a name that finds no partner.
-                (stretch, freq), *others = rare or [(f"  {row}\0", 0)]
-                rows.append((row, doc, stretch, freq, total, len(text.encode())))
-                rows += [(row, doc, s, f, 0, 0) for s, f in others]
+            for row, doc, text, counts in zip(batch["row"].to_pylist(), batch["doc_id"].to_pylist(), texts, found):
+                known = sum(n * sizes[p] for p, n in counts.items() if p in sizes)
+                # The first row has what is known; where nothing is left, the number of the row stands in for a pre-token.
+                (piece, freq), *others = [(p, n) for p, n in counts.items() if p not in sizes] or [(f"{row}", 0)]
+                rows.append((row, doc, piece, freq, known, len(text.encode())))
+                rows += [(row, doc, p, n, 0, 0) for p, n in others]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
-    names = ["row", "doc_id", "stretch", "freq", "known", "n_bytes"]
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, last, size = encoder(tokenizer), None, 0
+        for batch in batches:
+            sizes = []
+            for piece in batch["piece"].to_pylist():
+                if piece != last:
+                    last, size = piece, len(model.encode(piece))
+                sizes.append(size)
+            tokens = batch["known"].to_numpy() + batch["freq"].to_numpy() * np.array(sizes, np.int64)
+            yield pa.RecordBatch.from_arrays([batch["row"], batch["doc_id"], batch["n_bytes"], pa.array(tokens)],
+                                             names=["row", "doc_id", "n_bytes", "n_tokens"])
+
+    names = [c.split()[0] for c in ROW.split(", ")]
     types = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
-    tokens = F.col("known") + F.col("freq") * F.coalesce("n_tokens", F.lit(0))
     return (docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), text_of().alias("text"))
-            .mapInArrow(split, "row long, doc_id long, stretch string, freq long, known long, n_bytes long")
-            .join(known.select("stretch", "n_tokens"), "stretch", "left")
-            .groupBy("row", "doc_id").agg(F.sum("n_bytes").alias("n_bytes"), F.sum(tokens).alias("n_tokens"))
+            .mapInArrow(split, ROW).repartition("piece").sortWithinPartitions("piece")
+            .mapInArrow(measure, "row long, doc_id long, n_bytes long, n_tokens long")
+            .groupBy("row", "doc_id").agg(F.sum("n_bytes").alias("n_bytes"), F.sum("n_tokens").alias("n_tokens"))
             .select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")))

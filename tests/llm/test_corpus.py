@@ -69,7 +69,7 @@ def test_exact_copies_compare_bytes_even_when_hashes_collide(docs, texts):
 
 
 def test_tokens_are_those_of_the_library(docs, texts, ids):
-    counts = {r.doc_id: (r.n_bytes, r.n_tokens, r.over_limit) for r in token_counts.token_counts(docs, tokenizer_path(), frequent=20).collect()}
+    counts = {r.doc_id: (r.n_bytes, r.n_tokens, r.over_limit) for r in token_counts.token_counts(docs, tokenizer_path()).collect()}
     assert counts == {i: (len((texts[i] or "").encode()), len(t), len(t) > 512) for i, t in enumerate(ids)}
     coded = {r.doc_id: r for r in bpe_chunks.encode_decode(docs, tokenizer_path(), with_ids=True).collect()}
     assert {i: r.ids for i, r in coded.items()} == dict(enumerate(ids))
