@@ -39,6 +39,8 @@ VERSION_BITS = 24
 SIGN = np.uint64(1 << 63)
 #: From the place of a string to that of the next one.
 STRING = np.uint64(1 << 32)
+#: Entries that a task deals out together.
+GATHERED = 1 << 20
 PACKED = "slice int, first binary, second binary, doc binary, place binary"
 
 
@@ -156,23 +158,31 @@ def scanned(dealt_out: DataFrame, whole_runs: bool) -> DataFrame:
         return np.repeat(first, count), second, np.repeat(doc, count), at
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        family = IndexFamily()
+        # Entries of different slices never match, so each slice has its own family and only one is held.
+        family, current = IndexFamily(), None
         for batch in batches:
-            entries, settled = [], []
-            for row in zip(*(batch[c] for c in ("first", "second", "doc", "place"))):
-                arrays = tuple(map(unpacked, row))
-                if len(arrays[0]):
-                    entries.append(arrays if whole_runs else strings(*arrays))
-                else:
-                    settled.append(arrays[2:])
-            if settled:
-                yield found(np.stack([np.concatenate(c) for c in zip(*settled)]), True)
-            if entries:
-                yield found(family.add(*(np.concatenate(c) for c in zip(*entries))), True)
+            number = batch["slice"].to_numpy()
+            borders = [0, *(np.flatnonzero(number[1:] != number[:-1]) + 1).tolist(), len(number)]
+            for start, end in zip(borders, borders[1:]):
+                if start < end and number[start] != current:
+                    if whole_runs:
+                        yield found(family.alike(), False)
+                    family, current = IndexFamily(), number[start]
+                entries, settled = [], []
+                for row in zip(*(batch[c][start:end] for c in ("first", "second", "doc", "place"))):
+                    arrays = tuple(map(unpacked, row))
+                    if len(arrays[0]):
+                        entries.append(arrays if whole_runs else strings(*arrays))
+                    else:
+                        settled.append(arrays[2:])
+                if settled:
+                    yield found(np.stack([np.concatenate(c) for c in zip(*settled)]), True)
+                if entries:
+                    yield found(family.add(*(np.concatenate(c) for c in zip(*entries))), True)
         if whole_runs:
             yield found(family.alike(), False)
 
-    return dealt_out.repartition("slice").mapInArrow(scan, "id long, place long, repeated boolean")
+    return dealt_out.repartition("slice").sortWithinPartitions("slice").mapInArrow(scan, "id long, place long, repeated boolean")
 
 
 def repeated_places(texts: DataFrame, length: int) -> DataFrame:
@@ -185,15 +195,19 @@ def repeated_places(texts: DataFrame, length: int) -> DataFrame:
 
     def all_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            entries = []
+            entries, size = [], 0
             for doc, version, text in rows(batch):
                 for first, second, start, count in runs((text or "").encode(), length):
                     entries.append((first, second, np.full(len(start), doc, np.int64).view(np.uint64) ^ SIGN, place(start, version, count)))
+                    size += len(start)
+                if size > GATHERED:
+                    yield from dealt(entries, parts, True)
+                    entries, size = [], 0
             yield from dealt(entries, parts, True)
 
     def single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            entries = []
+            entries, size = [], 0
             for doc, version, text, places in rows(batch, "alike"):
                 wanted = np.array(places, np.int64).view(np.uint64) >> np.uint64(32)
                 strings = gram_hashes(np.frombuffer(text.encode(), np.uint8), length)
@@ -203,6 +217,10 @@ def repeated_places(texts: DataFrame, length: int) -> DataFrame:
                     each = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
                     entries.append((np.repeat(first, count), strings[each], np.full(len(each), doc, np.int64).view(np.uint64) ^ SIGN,
                                     place(each, version, np.ones(len(each)))))
+                    size += len(each)
+                    if size > GATHERED:
+                        yield from dealt(entries, parts, False)
+                        entries, size = [], 0
             yield from dealt(entries, parts, False)
 
     version = (F.shiftright("place", 8).bitwiseAND(2**VERSION_BITS - 1)).cast("int").alias("version")
