@@ -18,12 +18,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spantally.functions.formats import is_failure, parse_stats_line
 from spantally.functions.trace import decode_traces
+from spantally.operators.spacing import spaced
 from spantally.operators.spans import span_rows
 from spantally.operators.stats import hour_of, merge_aggs, minute_of, summary_aggs
 from spantally.operators.upsert import apply_batch, read_summary_table, stream_source, upsert_summaries
 from spantally.plans.records import lag_summaries, record_lags, truncate_ts
 from spantally.plans.rollups import error_rate_by_uri_minute
-from spantally.sources.storage import ensure_checkpoint_dir, fresh_dir
+from spantally.sources.storage import fresh_dir
 from spantally.sources.tables import RECORD_KEY, TRACE_RECORDS_SCHEMA, read_table, read_trace_records, spread
 from spantally.streaming.closing import HIGHEST, ClosingJob
 from spantally.streaming.live import run_batches, table_writer
@@ -144,6 +145,7 @@ def stream_latency_sketch_minutes(spark: SparkSession, data_dir: str, out_dir: s
 # ---------------------------------------------------------------- message dedupe
 
 DEDUPE_HORIZON = "INTERVAL 10 MINUTES"
+DEDUPE_MICROS = 600_000_000
 RECORD_COLS = [f.name for f in TRACE_RECORDS_SCHEMA]
 _LAST_KEPT = "text_key string, last_ts timestamp"
 
@@ -151,23 +153,14 @@ _LAST_KEPT = "text_key string, last_ts timestamp"
 def first_copies(records: DataFrame, last_kept: DataFrame) -> DataFrame:
     """Records (record_key, text_key, ...) without those that arrived up to ten minutes after a kept one of the same text.
 
-    ``last_kept`` says when a text was last kept before.  Every round keeps the
-    earliest record of each text and drops those within ten minutes of it, so a
-    text takes one round for each record that stays.  A round finds the
-    earliest records by partial aggregation, which splits texts of any frequency.
+    ``last_kept`` says when a text was last kept before, which was no later than any of ``records``.
     """
-    ensure_checkpoint_dir(records.sparkSession)
-    place = ["arrival_ts", "partition", "offset", "record_key"]
-    after = F.expr(f"last_ts IS NULL OR arrival_ts > last_ts + {DEDUPE_HORIZON}")
-    left = (records.select("text_key", *place).join(last_kept, "text_key", "left").where(after)
-            .select("text_key", *place).checkpoint())
-    kept = None
-    while not left.isEmpty():
-        first = left.groupBy("text_key").agg(F.min(F.struct(*place)).alias("first")).select("text_key", "first.*").checkpoint()
-        kept = first if kept is None else kept.union(first)
-        left = (left.join(first.select("text_key", F.col("arrival_ts").alias("last_ts")), "text_key").where(after)
-                .select("text_key", *place).checkpoint())
-    return records.limit(0) if kept is None else records.join(kept.select("record_key"), "record_key", "left_semi")
+    at = F.unix_micros("arrival_ts").alias("at")
+    times = records.select(F.col("text_key").alias("key"), at)
+    before = last_kept.select(F.col("text_key").alias("key"), F.unix_micros("last_ts").alias("at"))
+    kept = spaced(times.union(before), DEDUPE_MICROS).join(before, ["key", "at"], "left_anti")
+    first = records.groupBy(F.col("text_key").alias("key"), at).agg(F.min(F.struct("partition", "offset", "record_key")).alias("first"))
+    return records.join(first.join(kept, ["key", "at"]).select("first.record_key"), "record_key", "left_semi")
 
 
 def dedupe_job(spark: SparkSession, out_dir: str, checkpoint_dir: str, partitions: int = 1) -> ClosingJob:
