@@ -81,8 +81,8 @@ def kafka_line_writer(bootstrap_servers: str, topic: str) -> Callable[[DataFrame
 def table_writer(path: str) -> Callable[[DataFrame, int], None]:
     """Write each batch's rows under ``path/batch_id=<id>``, replacing that batch on replay."""
     def write(rows: DataFrame, batch_id: int) -> None:
-        (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+        # The folder itself is replaced, so that a replay without rows leaves none behind.
+        rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
     return write
 
 
