@@ -40,7 +40,7 @@ SIGN = np.uint64(1 << 63)
 #: From the place of a string to that of the next one.
 STRING = np.uint64(1 << 32)
 #: Entries that a task deals out together.
-GATHERED = 1 << 20
+GATHERED = 1 << 19
 PACKED = "slice int, first binary, second binary, doc binary, place binary"
 
 
