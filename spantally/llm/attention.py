@@ -28,24 +28,44 @@ def initial(units: int, outputs: int, window: int, seed: int = 0) -> Parameters:
             "output": matrix(HIDDEN, outputs + 1, 0.02), "output_bias": np.zeros(outputs + 1, np.float32)}
 
 
-def attend(p: Parameters, units: np.ndarray, last: int | None = None) -> tuple[np.ndarray, ...]:
-    """For the ``last`` places (all by default) of ``units`` (windows, places): queries, keys, values, attention, its input with its result, hidden layer.
+def softmax_weights(q: np.ndarray, k: np.ndarray, distance: np.ndarray) -> np.ndarray:
+    """Attention of the last places to all of their windows, without its division by the sum.
 
     Every place attends to itself and those before it; later ones are masked.
-    Attention comes without its division by the sum over the places.
     """
-    places = units.shape[1]
-    x = p["embedding"][units]
-    own = x if last is None else x[:, -last:]
-    q, k, v = own @ p["query"], x @ p["key"], x @ p["value"]
-    away = (np.arange(places)[:, None] - np.arange(places))[-own.shape[1]:]
     weight = q @ k.transpose(0, 2, 1)
-    weight += np.where(away >= 0, p["distance"][np.abs(away)], np.float32(-1e9))
-    np.exp(np.minimum(weight, 60, out=weight), out=weight)
-    both = np.concatenate([own, (weight @ v) / weight.sum(-1, keepdims=True)], axis=-1)
+    away = (np.arange(k.shape[1])[:, None] - np.arange(k.shape[1]))[-q.shape[1]:]
+    weight += np.where(away >= 0, distance[np.abs(away)], np.float32(-1e9))
+    return np.exp(np.minimum(weight, 60, out=weight), out=weight)
+
+
+def attend(p: Parameters, units: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Queries, keys, values, attention, its input with its result, and the hidden layer for ``units`` (windows, places)."""
+    x = p["embedding"][units]
+    q, k, v = (x @ p[name] for name in ("query", "key", "value"))
+    weight = softmax_weights(q, k, p["distance"])
+    weight /= weight.sum(-1, keepdims=True)
+    both = np.concatenate([x, weight @ v], axis=-1)
     return q, k, v, weight, both, np.maximum(both @ p["hidden"] + p["hidden_bias"], 0)
 
 
+def folded(p: Parameters) -> Parameters:
+    """The parameters for :func:`score`: query, key, value and share in the hidden layer of each unit are worked out once."""
+    x = p["embedding"]
+    return p | {name: x @ p[name] for name in ("query", "key", "value")} | {
+        "own": x @ p["hidden"][:WIDTH] + p["hidden_bias"], "hidden": p["hidden"][WIDTH:]}
+
+
+def hidden_layer(t: Parameters, units: np.ndarray, last: int) -> np.ndarray:
+    """The hidden layer of the ``last`` places of each window, one row each, from :func:`folded` parameters."""
+    own = units[:, -last:]
+    weight = softmax_weights(t["query"][own], t["key"][units], t["distance"])
+    seen = (weight @ t["value"][units]) / weight.sum(-1, keepdims=True)
+    out = seen.reshape(-1, WIDTH) @ t["hidden"]
+    out += t["own"][own.ravel()]
+    return np.maximum(out, 0, out=out)
+
+
 def choose(p: Parameters, hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For rows of the hidden layer: weights of the outputs, their sums, and the share of the counted probability."""
     z = hidden @ p["output"]
@@ -79,7 +99,6 @@ def gradient(p: Parameters, rows: np.ndarray, counted: np.ndarray, inside: np.nd
     """Gradient of the mean negative log-likelihood."""
     units, target = rows[:, :-1], np.minimum(rows[:, 1:].ravel(), outputs - 1)
     q, k, v, weight, both, hidden = attend(p, units)
-    weight /= weight.sum(-1, keepdims=True)
     flat, at = hidden.reshape(-1, HIDDEN), np.arange(len(target))
     soft, total, share = choose(p, flat)
     soft = soft / total[:, None]
@@ -107,21 +126,23 @@ def gradient(p: Parameters, rows: np.ndarray, counted: np.ndarray, inside: np.nd
     return grad
 
 
-def score(p: Parameters, units: np.ndarray, counted: np.ndarray, inside: np.ndarray) -> np.ndarray:
-    """Log10 probability of all ``units`` of a sequence but the first; ``counted`` and ``inside`` are as in :func:`train`.
+def score(t: Parameters, units: np.ndarray, counted: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    """Log10 probability of all ``units`` of a sequence but the first.
+
+    ``t`` are :func:`folded` parameters; ``counted`` and ``inside`` are as in :func:`train`.
 
     Windows overlap by half.  The first one counts in full, of the others the
     later half, so that every place is scored once and has half a window of context or all there is.
     """
-    window, outputs, steps = len(p["distance"]), len(p["output_bias"]) - 1, len(units) - 1
+    window, outputs, steps = len(t["distance"]), len(t["output_bias"]) - 1, len(units) - 1
     half = window // 2
     more = max(0, -(-(steps - window) // half))
     padded = np.zeros(window + half * more, units.dtype)
     padded[:steps] = units[:-1]
     rows = np.lib.stride_tricks.sliding_window_view(padded, window)[::half]
-    hidden = attend(p, rows[:1])[-1][0]
+    hidden = hidden_layer(t, rows[:1], window)
     if more:
-        hidden = np.concatenate([hidden, attend(p, rows[1:], half)[-1].reshape(-1, HIDDEN)])
-    weight, total, share = choose(p, hidden[:steps])
+        hidden = np.concatenate([hidden, hidden_layer(t, rows[1:], half)])
+    weight, total, share = choose(t, hidden[:steps])
     own = weight[np.arange(steps), np.minimum(units[1:], outputs - 1)] / total * inside
     return np.log10(share * counted + (1 - share) * own + 1e-30)
