@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from spantally.functions.trace import FAULT
+from spantally.operators.upsert import read_or_none
 from spantally.sources.tables import RECORD_KEY
 
 LANDED_COLS = (*RECORD_KEY, "arrival_ts", "key", "value", "valid")
@@ -28,10 +28,8 @@ def land_records(spark: SparkSession, decoded: DataFrame, target: str) -> DataFr
     rows = decoded.select(*RECORD_KEY, "arrival_ts", "key", "value",
                           F.col(FAULT).isNull().alias("valid"),
                           arrival_hour(F.col("arrival_ts")).alias("arrival_hour"))
-    try:
-        landed = spark.read.parquet(target).select(*RECORD_KEY, "arrival_hour")
-        rows = rows.join(landed, [*RECORD_KEY, "arrival_hour"], "left_anti")
-    except AnalysisException:
-        pass
+    landed = read_or_none(spark, target)
+    if landed is not None:
+        rows = rows.join(landed.select(*RECORD_KEY, "arrival_hour"), [*RECORD_KEY, "arrival_hour"], "left_anti")
     rows.write.mode("append").partitionBy("arrival_hour").parquet(target)
     return spark.read.parquet(target).select(*LANDED_COLS)

@@ -27,7 +27,7 @@ def consolidate(parsed: DataFrame) -> DataFrame:
     valid = parsed.where(F.col("reason").isNull())
     return valid.groupBy(*KEY).agg(
         F.min("min_ms").alias("min_ms"), F.max("max_ms").alias("max_ms"),
-        F.sum("num_samples").alias("num_samples"), F.try_sum("total_ms").alias("total_ms"))
+        F.try_sum("num_samples").alias("num_samples"), F.try_sum("total_ms").alias("total_ms"))
 
 
 def consolidated_feed(spark: SparkSession, data_dir: str) -> DataFrame:
