@@ -13,6 +13,8 @@ import numpy as np
 
 #: Sizes of embeddings (also of queries, keys and values) and of the hidden layer.
 WIDTH, HIDDEN = 16, 32
+#: Windows that are scored together.
+TOGETHER = 256
 Parameters = dict[str, np.ndarray]
 
 
@@ -126,23 +128,32 @@ def gradient(p: Parameters, rows: np.ndarray, counted: np.ndarray, inside: np.nd
     return grad
 
 
-def score(t: Parameters, units: np.ndarray, counted: np.ndarray, inside: np.ndarray) -> np.ndarray:
-    """Log10 probability of all ``units`` of a sequence but the first.
+def score(t: Parameters, units: np.ndarray, counted: np.ndarray, inside: np.ndarray, sizes: np.ndarray | None = None) -> np.ndarray:
+    """Log10 probability of all ``units`` but the first, which stands before each sequence; the ``sizes`` of sequences default to one of all.
 
     ``t`` are :func:`folded` parameters; ``counted`` and ``inside`` are as in :func:`train`.
 
-    Windows overlap by half.  The first one counts in full, of the others the
-    later half, so that every place is scored once and has half a window of context or all there is.
+    Windows overlap by half and their later half counts, so that every place is
+    scored once and has half a window of context or all there is.
     """
-    window, outputs, steps = len(t["distance"]), len(t["output_bias"]) - 1, len(units) - 1
-    half = window // 2
-    more = max(0, -(-(steps - window) // half))
-    padded = np.zeros(window + half * more, units.dtype)
-    padded[:steps] = units[:-1]
-    rows = np.lib.stride_tricks.sliding_window_view(padded, window)[::half]
-    hidden = hidden_layer(t, rows[:1], window)
-    if more:
-        hidden = np.concatenate([hidden, hidden_layer(t, rows[1:], half)])
-    weight, total, share = choose(t, hidden[:steps])
-    own = weight[np.arange(steps), np.minimum(units[1:], outputs - 1)] / total * inside
-    return np.log10(share * counted + (1 - share) * own + 1e-30)
+    half, outputs = len(t["distance"]) // 2, len(t["output_bias"]) - 1
+    sizes = np.array([len(units) - 1]) if sizes is None else sizes
+    blocks = -(-sizes // half)
+    starts = (np.cumsum(blocks) - blocks)[sizes > 0]
+    at = np.arange(sizes.sum()) + np.repeat((np.cumsum(blocks) - blocks) * half - np.cumsum(sizes) + sizes, sizes)
+    before = np.zeros(blocks.sum() * half, units.dtype)
+    before[at[1:]] = units[1:-1]
+    before[starts * half] = units[0]
+    before = before.reshape(-1, half)
+    target, known, part = np.zeros(before.size, units.dtype), np.zeros(before.size, np.float32), np.zeros(before.size, np.float32)
+    target[at], known[at], part[at] = np.minimum(units[1:], outputs - 1), counted, inside
+    result = np.empty_like(before, np.float32)
+    later = np.setdiff1d(np.arange(len(before)), starts, assume_unique=True)
+    for own, context in ((starts, 0), (later, 1)):
+        for rows in (own[i:i + TOGETHER] for i in range(0, len(own), TOGETHER)):
+            seen = np.concatenate([before[rows - 1], before[rows]], axis=1) if context else before[rows]
+            weight, total, share = choose(t, hidden_layer(t, seen, half))
+            places = (rows[:, None] * half + np.arange(half)).ravel()
+            chosen = weight[np.arange(len(places)), target[places]] / total * part[places]
+            result[rows] = np.log10(share * known[places] + (1 - share) * chosen + 1e-30).reshape(-1, half)
+    return result.ravel()[at]

@@ -55,6 +55,10 @@ class Encoder:
         self._path = path
         self.pieces = dict(zip(ranks.values(), ranks)) | {i: t.encode() for t, i in self.special.items()}
 
+        #: Bytes that each id stands for.
+        self.lengths = np.zeros(max(self.pieces, default=0) + 1, np.int64)
+        self.lengths[list(self.pieces)] = [len(piece) for piece in self.pieces.values()]
+
     @functools.cached_property
     def _library(self) -> Tokenizer:
         tokenizer = Tokenizer.from_file(self._path)
