@@ -76,6 +76,23 @@ def choose(p: Parameters, hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return z[:, :-1], z[:, :-1].sum(1), z[:, -1] / (1 + z[:, -1])
 
 
+class Adam:
+    """Moves a copy of the parameters ``start`` against gradients, each weight at a pace of its own."""
+
+    def __init__(self, start: Parameters):
+        self.p = {k: v.copy() for k, v in start.items()}
+        self.mean, self.square = ({k: np.zeros_like(v) for k, v in start.items()} for _ in range(2))
+        self.steps = 0
+
+    def step(self, gradients: Parameters, rate: float) -> None:
+        self.steps += 1
+        for k, g in gradients.items():
+            self.mean[k] += 0.1 * (g - self.mean[k])
+            self.square[k] += 0.01 * (g * g - self.square[k])
+            mean, square = self.mean[k] / (1 - 0.9**self.steps), self.square[k] / (1 - 0.99**self.steps)
+            self.p[k] -= (rate * mean / (np.sqrt(square) + 1e-8)).astype(np.float32)
+
+
 def train(units: np.ndarray, counted: np.ndarray, inside: np.ndarray, number: int, outputs: int = 128, steps: int = 2000,
           batch: int = 64, rate: float = 0.01, seed: int = 0) -> Parameters:
     """Fit the model by Adam to windows, the rows of the matrix ``units``: every unit but the first is predicted from those before it.
@@ -85,16 +102,12 @@ def train(units: np.ndarray, counted: np.ndarray, inside: np.ndarray, number: in
     ``inside`` its share among the ids of its output.
     """
     rng = np.random.default_rng(seed)
-    p = initial(number, outputs, units.shape[1] - 1, seed)
-    mean, square = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
+    fit = Adam(initial(number, outputs, units.shape[1] - 1, seed))
     for step in range(1, steps + 1):
         rows = rng.integers(0, len(units), batch)
         now = rate * min(1, step / 50) * (1 - 0.95 * step / steps)
-        for k, g in gradient(p, units[rows], counted[rows].ravel(), inside[rows].ravel(), outputs).items():
-            mean[k] += 0.1 * (g - mean[k])
-            square[k] += 0.01 * (g * g - square[k])
-            p[k] -= (now * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
-    return p
+        fit.step(gradient(fit.p, units[rows], counted[rows].ravel(), inside[rows].ravel(), outputs), now)
+    return fit.p
 
 
 def gradient(p: Parameters, rows: np.ndarray, counted: np.ndarray, inside: np.ndarray, outputs: int) -> Parameters:
@@ -118,13 +131,13 @@ def gradient(p: Parameters, rows: np.ndarray, counted: np.ndarray, inside: np.nd
     dx, dc = dboth[..., :WIDTH].copy(), dboth[..., WIDTH:]
     dw = dc @ v.transpose(0, 2, 1)
     ds = weight * (dw - (dw * weight).sum(-1, keepdims=True))
-    grad["distance"] = np.array([np.trace(ds.sum(0), -i) for i in range(units.shape[1])], np.float32)
+    together = ds.sum(0)
+    grad["distance"] = np.array([np.trace(together, -i) for i in range(units.shape[1])], np.float32)
     x = both[..., :WIDTH].reshape(-1, WIDTH)
     for name, d in (("query", ds @ k), ("key", ds.transpose(0, 2, 1) @ q), ("value", weight.transpose(0, 2, 1) @ dc)):
         grad[name] = x.T @ d.reshape(len(x), -1)
         dx += d @ p[name].T
-    grad["embedding"] = np.zeros_like(p["embedding"])
-    np.add.at(grad["embedding"], units.ravel(), dx.reshape(-1, WIDTH))
+    grad["embedding"] = np.stack([np.bincount(units.ravel(), column, len(p["embedding"])) for column in dx.reshape(-1, WIDTH).T], axis=1)
     return grad
 
 

@@ -4,14 +4,15 @@ A text is its words, split at white space, with A to Z in lower case, and an
 end.  Word counts are gathered from all documents to learn from; they give the
 unigram score and, through the ids of each distinct word, the counted
 probabilities that the attention model mixes with its own (see
-:mod:`spantally.llm.attention`).  Only the weights of that small model are fitted to a bounded sample.
+:mod:`spantally.llm.attention`).  The weights of that small model start from a fit to some
+documents, and are then fitted to every word of all of them.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ from spantally.sources.storage import ensure_checkpoint_dir
 MAX_GATHERED = 300_000
 #: Documents whose new words are encoded together.
 BLOCK = 200
+#: Windows for one step of the fit to all words, and its rate.
+STEP, RATE = 64, 0.003
 
 
 def words(text: str) -> list[bytes]:
@@ -93,8 +96,8 @@ def learn(docs: DataFrame, counts: DataFrame, total: int, tokenizer: str, units:
           sample: int = 3000, longest: int = 100, steps: int = 2000, most: int = 2_000_000, common: int = 1_000_000) -> LanguageModel:
     """Learn from ``docs``, whose ``total`` words are counted in ``counts``.
 
-    The attention model is trained on ``longest`` words of each of ``sample``
-    documents.  At most ``common`` words, those that make up one in ``common`` or more of all, are sent to every task.
+    The attention model is first trained on ``longest`` words of each of ``sample``
+    documents, then on all words (:func:`fit_to_all`).  At most ``common`` words, those that make up one in ``common`` or more of all, are sent to every task.
     """
     pieces = count_pieces(counts, tokenizer, total, most)
     known = pieces.entries[0] < 1 << 60
@@ -112,14 +115,15 @@ def learn(docs: DataFrame, counts: DataFrame, total: int, tokenizer: str, units:
     rows = np.lib.stride_tricks.sliding_window_view(np.arange(len(ids)), window + 1)[::window]
     weights = attention.train(unit[ids[rows]], counted[rows[:, 1:]], inside[ids[rows[:, 1:]]], units, outputs, steps)
     frequent = counts.where(F.col("n") >= max(1, total / common)).toPandas()
-    return LanguageModel(tokenizer, pieces, unit, inside, weights, dict(zip(map(bytes, frequent["word"]), frequent["n"])))
+    return fit_to_all(docs, LanguageModel(tokenizer, pieces, unit, inside, weights, dict(zip(map(bytes, frequent["word"]), frequent["n"]))))
 
 
 class Texts:
     """Turns texts into the arrays that the attention model reads; the ids of words are kept for later texts."""
 
-    def __init__(self, model: LanguageModel):
-        self.model, self.weights = model, attention.folded(model.weights)
+    def __init__(self, model: LanguageModel, seen: int = 0):
+        """``seen`` is 1 for texts that the model's counts were taken from, to judge each word by the other ones."""
+        self.model, self.seen, self.weights = model, seen, attention.folded(model.weights)
         self.clear()
 
     def clear(self) -> None:
@@ -132,23 +136,83 @@ class Texts:
         self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
         ids, sizes = ids_of_words(new, model.tokenizer)
         starts = np.cumsum(sizes) - sizes
-        self.counted = np.append(self.counted, model.pieces.probabilities(ids, starts))
+        self.counted = np.append(self.counted, model.pieces.probabilities(ids, starts, self.seen))
         self.starts, self.sizes = np.append(self.starts, starts + len(self.units)), np.append(self.sizes, sizes)
         self.known = np.append(self.known, [model.common.get(w, -1) for w in new])
         self.units, self.inside = np.append(self.units, model.unit[ids]), np.append(self.inside, model.inside[ids])
 
-    def score(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Log10 probability of each text from the numbers of its words."""
+    def numbers(self, texts: list[list[bytes]]) -> list[np.ndarray]:
+        """The numbers of the words of each text; new words are taken in."""
+        if len(self.index) > MAX_GATHERED:
+            self.clear()
+        new = {w for ws in texts for w in ws} - self.index.keys()
+        if new:
+            self.take_in(sorted(new))
+        return [np.array([self.index[w] for w in ws]) for ws in texts]
+
+    def places(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of the words of all texts are kept, one after another, and where each word ends among them."""
         found = np.concatenate(texts)
         sizes = self.sizes[found]
         ends = np.cumsum(sizes)
-        at = np.arange(ends[-1]) + np.repeat(self.starts[found] - ends + sizes, sizes)
+        return np.arange(ends[-1]) + np.repeat(self.starts[found] - ends + sizes, sizes), ends
+
+    def score(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Log10 probability of each text from the numbers of its words."""
+        at, ends = self.places(texts)
         units = np.append(self.model.unit[end_id(self.model.tokenizer)], self.units[at])
         ends = ends[np.cumsum([len(t) for t in texts]) - 1]
         scores = attention.score(self.weights, units, self.counted[at], self.inside[at], np.diff(ends, prepend=0))
         return np.add.reduceat(scores, np.append(0, ends[:-1]), dtype=float)
 
 
+def fit_to_all(docs: DataFrame, model: LanguageModel) -> LanguageModel:
+    """The model with its weights fitted to every word of ``docs``.
+
+    Each task sets out from the weights so far and goes once through its
+    documents; the weights it ends with count by the ids it has seen.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        texts, fit, total = Texts(model, seen=1), attention.Adam(model.weights), 0
+        window, outputs = len(model.weights["distance"]), len(model.weights["output_bias"]) - 1
+        rng = np.random.default_rng(0)
+        # Columns: unit, counted probability and share of its output; an end stands before the first text.
+        line = [np.array([model.unit[end_id(model.tokenizer)]]), np.zeros(1, np.float32), np.ones(1, np.float32)]
+
+        def learn_windows(number: int) -> None:
+            rows = np.lib.stride_tricks.sliding_window_view(np.arange(number * window + 1), window + 1)[::window]
+            for part in np.array_split(rng.permutation(rows), -(-number // STEP)):
+                units, counted, inside = line[0][part], line[1][part[:, 1:]], line[2][part[:, 1:]]
+                fit.step(attention.gradient(fit.p, units, counted.ravel(), inside.ravel(), outputs), RATE)
+
+        for batch in (b.slice(i, BLOCK) for b in batches for i in range(0, b.num_rows, BLOCK)):
+            at, _ = texts.places(texts.numbers([words(t) for t in batch["text"].to_pylist()]))
+            line = [np.append(old, new[at]) for old, new in zip(line, (texts.units, texts.counted, texts.inside))]
+            total += len(at)
+            number = (len(line[0]) - 1) // window
+            if number:
+                learn_windows(number)
+                line = [column[number * window:] for column in line]
+        if len(line[0]) > 1:
+            # The last ids do not fill a window: they are repeated until they do.
+            line = [np.resize(column, window + 1) for column in line]
+            learn_windows(1)
+        if total:
+            values = np.concatenate([v.ravel() for v in fit.p.values()]).astype(float)
+            yield pa.RecordBatch.from_pydict({"place": np.arange(len(values)), "value": values * total, "n": np.full(len(values), total)})
+
+    found = (docs.select(text_of().alias("text")).mapInArrow(follow, "place long, value double, n long")
+             .groupBy("place").agg((F.sum("value") / F.sum("n")).alias("value")).toPandas().sort_values("place"))
+    if found.empty:
+        return model
+    ends = np.cumsum([v.size for v in model.weights.values()])
+    parts = np.split(found["value"].to_numpy(np.float32), ends[:-1])
+    return replace(model, weights={k: part.reshape(v.shape) for (k, v), part in zip(model.weights.items(), parts)})
+
+
 def scored(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Score texts and list their words that are not common, one row each: row, doc_id, word, freq, n_tokens, n_known, base, score.
 
@@ -162,13 +226,8 @@ def scored(docs: DataFrame, model: LanguageModel) -> DataFrame:
         texts = Texts(shared.value)
         for batch in (b.slice(i, BLOCK) for b in batches for i in range(0, b.num_rows, BLOCK)):
             found = [words(t) for t in batch["text"].to_pylist()]
-            if len(texts.index) > MAX_GATHERED:
-                texts.clear()
-            new = {w for ws in found for w in ws} - texts.index.keys()
-            if new:
-                texts.take_in(sorted(new))
             rows: list[tuple] = []
-            numbered = [np.array([texts.index[w] for w in ws]) for ws in found]
+            numbered = texts.numbers(found)
             scores = texts.score(numbered).tolist()
             for row, doc, ws, numbers, score in zip(batch["row"].to_pylist(), batch["doc_id"].to_pylist(), found, numbered, scores):
                 known = texts.known[numbers]

@@ -101,3 +101,13 @@ def test_model_beats_word_frequencies_on_held_out_texts(spark):
     assert score_texts(rows.limit(0), learnt, tokenizer_path(), steps=1).count() == 0
     nothing = score_texts(rows.limit(3), F.lit(False), tokenizer_path(), steps=1).collect()
     assert all(r.n_known == r.train_tokens == 0 and r.score < 0 for r in nothing)
+
+
+def test_weights_are_fitted_to_all_documents(spark):
+    # Half of the texts count up and half count down, so only the words before tell the next; one document is far too few to learn that.
+    names = ["one", "two", "three", "four", "five", "six"]
+    texts = [" ".join((names if i % 2 else names[::-1]) * 30) for i in range(2400)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    found = score_texts(rows, F.col("doc_id") % 5 != 1, tokenizer_path(), sample=1, longest=2, steps=1).where("doc_id % 5 = 1")
+    score, base = found.agg(F.sum("score"), F.sum("base_score")).first()
+    assert score > base
