@@ -23,6 +23,7 @@ from spantally.operators.stats import minute_of
 from spantally.plans.requests import request_fanout
 from spantally.plans.rollups import latency_by_minute
 from spantally.plans.topic import latency_stats_batch, topic_spans
+from spantally.sources.storage import ensure_checkpoint_dir
 from spantally.sources.tables import read_table
 
 EWMA_ALPHA = 0.2
@@ -86,8 +87,10 @@ def uri_latency_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4,
 
     Features per URI (log scale, standardised): span count, median, 90th and
     99th percentile latency and error share.  ``alert_threshold_ms`` is the
-    99th percentile of the cluster members' own 99th percentiles.
+    99th percentile of the cluster members' own 99th percentiles.  The features
+    are checkpointed, so that messages are decoded once and not for every step of the fit.
     """
+    ensure_checkpoint_dir(spark)
     spans = topic_spans(spark, data_dir, dedupe=False).where(F.col("uri").isNotNull())
     per_uri = spans.groupBy("uri").agg(
         F.count(F.lit(1)).alias("spans"),
@@ -98,7 +101,7 @@ def uri_latency_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4,
                            F.col("_q")[2].alias("p99_ms"))
     logs = [F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))).alias(f"_l{c}")
             for c in ("spans", "p50_ms", "p90_ms", "p99_ms")]
-    x = feats.select("*", *logs)
+    x = feats.select("*", *logs).checkpoint()
     n_uris = x.count()
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["_lspans", "_lp50_ms", "_lp90_ms", "_lp99_ms", "error_share"], outputCol="_raw"),

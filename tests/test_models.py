@@ -38,3 +38,10 @@ def test_classifier_scores_every_request(spark, data_root):
     rows = models.slow_request_classifier(spark, data).collect()
     assert len(rows) == models.slow_request_features(spark, data).count()
     assert {r["held_out"] for r in rows} == {True, False} and all(0 <= r["p_slow"] <= 1 for r in rows)
+
+
+def test_clusters_are_fitted_without_decoding_messages_again(spark, data_root):
+    found = models.uri_latency_profile_clusters(spark, f"{data_root}/sf0.001")
+    assert found.inputFiles() == []
+    spans = topic.topic_spans(spark, f"{data_root}/sf0.001", dedupe=False).where("uri IS NOT NULL")
+    assert {(r["uri"], r["spans"]) for r in found.collect()} == {(r["uri"], r["count"]) for r in spans.groupBy("uri").count().collect()}
