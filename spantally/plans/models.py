@@ -163,9 +163,11 @@ def slow_request_classifier(spark: SparkSession, data_dir: str, threshold_ms: in
 
     A logistic regression is trained on a fixed 80% of requests (by record
     hash); every request is scored, and ``held_out`` marks the other 20%, on
-    which the model can be judged.
+    which the model can be judged.  The features are checkpointed, so that
+    messages are decoded once for training and scoring.
     """
-    rows = slow_request_features(spark, data_dir, threshold_ms)
+    ensure_checkpoint_dir(spark)
+    rows = slow_request_features(spark, data_dir, threshold_ms).checkpoint()
     train = rows.where(F.abs(F.col("_fold")) < 8)
     pipeline = Pipeline(stages=[
         FeatureHasher(inputCols=["route"], outputCol="_route_vec", numFeatures=1 << 12),

@@ -45,3 +45,7 @@ def test_clusters_are_fitted_without_decoding_messages_again(spark, data_root):
     assert found.inputFiles() == []
     spans = topic.topic_spans(spark, f"{data_root}/sf0.001", dedupe=False).where("uri IS NOT NULL")
     assert {(r["uri"], r["spans"]) for r in found.collect()} == {(r["uri"], r["count"]) for r in spans.groupBy("uri").count().collect()}
+
+
+def test_classifier_scores_without_decoding_messages_again(spark, data_root):
+    assert models.slow_request_classifier(spark, f"{data_root}/sf0.001").inputFiles() == []
