@@ -55,19 +55,20 @@ def request_rate_anomalies(spark: SparkSession, data_dir: str, lookback: int = 6
     """Minutes whose server request count departs more than ``z_limit`` standard deviations from the prior hour.
 
     Missing minutes count as zero.  Only minutes within ``lookback`` minutes
-    after some active minute can have a non-zero baseline, so only those are
-    materialised; the baseline sums come from a range window and the number of
+    after some active minute can have a non-zero baseline, so each active minute
+    is followed by at most as many empty ones, up to the next active one; the
+    baseline sums come from a range window and the number of
     baseline minutes from arithmetic, which keeps the zeros exact.
     """
     spans = topic_spans(spark, data_dir, dedupe=False, kinds=("server",)).where(F.col("uri").isNotNull())
     counts = spans.groupBy("uri", minute_of(F.col("epoch_second")).alias("minute_second")).agg(
         F.count(F.lit(1)).alias("requests"))
-    bounds = counts.groupBy("uri").agg(F.min("minute_second").alias("_first"), F.max("minute_second").alias("_last"))
-    near = (counts.select("uri", F.explode(F.sequence(F.col("minute_second"),
-                                                      F.col("minute_second") + 60 * lookback, F.lit(60)))
-                          .alias("minute_second")).distinct()
-            .join(bounds, "uri").where(F.col("minute_second") <= F.col("_last")))
-    dense = near.join(counts, ["uri", "minute_second"], "left").fillna(0, ["requests"])
+    active, following = F.col("minute_second"), F.lead("minute_second").over(Window.partitionBy("uri").orderBy("minute_second"))
+    until = F.when(following.isNull(), active).otherwise(F.least(following - 60, active + 60 * lookback))
+    dense = (counts.select("uri", active.alias("_active"), F.col("requests").alias("_requests"), until.alias("_until"),
+                           F.min("minute_second").over(Window.partitionBy("uri")).alias("_first"))
+             .select("*", F.explode(F.sequence("_active", "_until", F.lit(60))).alias("minute_second"))
+             .withColumn("requests", F.when(F.col("minute_second") == F.col("_active"), F.col("_requests")).otherwise(F.lit(0))))
     prior = Window.partitionBy("uri").orderBy("minute_second").rangeBetween(-60 * lookback, -60)
     r = F.col("requests").cast("double")
     stats = dense.select("uri", "minute_second", "requests", "_first",

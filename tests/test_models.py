@@ -49,3 +49,8 @@ def test_clusters_are_fitted_without_decoding_messages_again(spark, data_root):
 
 def test_classifier_scores_without_decoding_messages_again(spark, data_root):
     assert models.slow_request_classifier(spark, f"{data_root}/sf0.001").inputFiles() == []
+
+
+def test_request_rates_need_one_pass_over_the_messages(spark, data_root):
+    plan = models.request_rate_anomalies(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation ") == 1
