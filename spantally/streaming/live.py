@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spantally.functions.formats import float_mean, report_line, stats_line
-from spantally.functions.trace import decode_traces
-from spantally.operators.spans import fault_rows, span_rows
+from spantally.functions.trace import FAULT, decode_traces, span_array
+from spantally.operators.spans import explode_rows, span_rows
 from spantally.operators.stats import STAT_COLS, latency_stats, merge_aggs
 from spantally.sources.storage import file_mover, fresh_dir, hadoop_path
 from spantally.sources.tables import RECORD_KEY, read_table, spread
@@ -103,15 +103,18 @@ def start_latency_feed(records: DataFrame, *, publish: Callable[[DataFrame, int]
     Per micro-batch: summarise spans per (batch_ms, epoch_second, uri), publish
     the rows (``publish`` gets the summaries with their ``line``), and write the
     faulted records with their first fault to ``errors_dir``.  The batch is
-    decoded once and cached for its two outputs.
+    decoded once; what its two outputs need is cached, without the text of sound messages.
     """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_traces(spread(batch.select(*ID, "arrival_ts", "value"))).persist()
-        spans = span_rows(decoded.withColumn("batch_ms", batch_window(F.col("arrival_ts"), interval_ms)),
-                          ["batch_ms"], dedupe=True)
-        publish(with_line(latency_stats(spans, WINDOW_KEY)), batch_id)
-        table_writer(errors_dir)(fault_rows(decoded, ID, extra_cols=["value"]).distinct(), batch_id)
-        decoded.unpersist()
+        decoded = decode_traces(spread(batch.select(*ID, "arrival_ts", "value")))
+        spans = F.transform(span_array(kinds=("server", "client"), dedupe=True),
+                            lambda s: F.struct(s["epoch_second"].alias("epoch_second"), s["uri"].alias("uri"), s["duration_ms"].alias("duration_ms")))
+        fault = F.struct(*ID, F.col(f"{FAULT}.pos").alias("error_pos"), F.col(f"{FAULT}.reason").alias("reason"), "value")
+        kept = decoded.select(batch_window(F.col("arrival_ts"), interval_ms).alias("batch_ms"), spans.alias("spans"),
+                              F.when(F.col(FAULT).isNotNull(), fault).alias("fault")).persist()
+        publish(with_line(latency_stats(explode_rows(kept, ["batch_ms"], F.col("spans"), "span").select("batch_ms", "span.*"), WINDOW_KEY)), batch_id)
+        table_writer(errors_dir)(kept.where("fault IS NOT NULL").select("fault.*").distinct(), batch_id)
+        kept.unpersist()
 
     return run_batches(records, each_batch, checkpoint_dir, available_now, trigger_seconds)
 

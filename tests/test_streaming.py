@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spantally.operators.upsert import read_summary_table, upsert_summaries
 from spantally.plans import topic
+from spantally.streaming.sources import table_stream
 from spantally.streaming import live, stateful
 
 
@@ -155,3 +156,15 @@ def test_per_window_folders(spark, tmp_path):
     assert spark.read.text(str(tmp_path / f"feed_{t0 + 2000}/result.txt")).count() == 0
     assert [r[0] for r in spark.read.text(str(tmp_path / f"feed_{t0 + 4000}/result.txt")).collect()] == \
         ["1,/a,60,60,1,60"]
+
+
+def test_live_feed_caches_no_message_texts(spark, data_root, tmp_path):
+    plans = []
+    live.start_latency_feed(table_stream(spark, f"{data_root}/sf0.001", "trace_records"), errors_dir=str(tmp_path / "errors"),
+                            publish=lambda lines, _: plans.append(lines._jdf.queryExecution().withCachedData().toString()),
+                            checkpoint_dir=str(tmp_path / "checkpoint"), available_now=True).awaitTermination()
+    cached = [p.split("InMemoryRelation [")[1].split("]")[0] for p in plans]
+    assert cached and not any("value#" in c for c in cached)
+    columns = ["topic", "partition", "offset", "error_pos", "reason", "value"]
+    errors = spark.read.parquet(str(tmp_path / "errors" / "batch_id=0")).select(columns)
+    assert sorted(map(repr, errors.collect())) == sorted(map(repr, topic.trace_errors(spark, f"{data_root}/sf0.001").select(columns).collect()))
