@@ -16,8 +16,10 @@ checkpoint makes a restart neither skip nor repeat a finished batch.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,6 +36,8 @@ BATCH_MS = 2000
 HOUR_MS = 3_600_000
 #: The file with a window's lines in the window's folder.
 TEXT_FILE = "part-00000.txt"
+#: Files that are moved or created at the same time.
+AT_ONCE = 32
 ID = list(RECORD_KEY)
 WINDOW_KEY = ("batch_ms", "epoch_second", "uri")
 WINDOW_SCHEMA = ("batch_ms long, epoch_second long, uri string, min_ms long, max_ms long, num_samples long, "
@@ -157,25 +161,33 @@ def write_folders(lines: DataFrame, folder: Callable[[int], str], staging: str)
     system.  From there each file is moved over the one that an earlier
     micro-batch or replay left, so readers find the old lines or the new ones.
     A window has one line for each URI and second, which is little for one task.
+    Tasks put their files in place below ``staging`` themselves, which nobody reads yet, and many files are moved at once.
     """
     spark = lines.sparkSession
-    lines.select("batch_ms", "line").repartition("batch_ms").write.partitionBy("batch_ms").text(staging)
+    lines.select("batch_ms", "line").repartition("batch_ms").write.option("mapreduce.fileoutputcommitter.algorithm.version", 2).partitionBy("batch_ms").text(staging)
     fs, root = hadoop_path(spark, staging)
-    move, files = file_mover(spark, staging), fs.listFiles(root, True)
-    while files.hasNext():
-        file = files.next().getPath()
-        window = file.getParent().getName()
-        if window.startswith("batch_ms="):
-            move(file, f"{folder(int(window.removeprefix('batch_ms=')))}/{TEXT_FILE}")
+    move = file_mover(spark, staging)
+
+    def publish(window: JavaObject) -> None:
+        name = window.getPath().getName()
+        if name.startswith("batch_ms="):
+            for file in fs.listStatus(window.getPath()):
+                move(file.getPath(), f"{folder(int(name.removeprefix('batch_ms=')))}/{TEXT_FILE}")
+
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        list(pool.map(publish, fs.listStatus(root)))
     fs.delete(root, True)
 
 
 def write_empty_folders(spark: SparkSession, folders: list[str]) -> None:
     """Give each folder an empty text file."""
-    for folder in folders:
+    def create(folder: str) -> None:
         fs, path = hadoop_path(spark, f"{folder}/{TEXT_FILE}")
         fs.create(path, True).close()
 
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        list(pool.map(create, folders))
+
 
 def start_report_files(records: DataFrame, prefix: str, checkpoint_dir: str, *, trigger_seconds: int = 2,
                        available_now: bool = False, interval_ms: int = BATCH_MS) -> StreamingQuery:

@@ -168,3 +168,17 @@ def test_live_feed_caches_no_message_texts(spark, data_root, tmp_path):
     columns = ["topic", "partition", "offset", "error_pos", "reason", "value"]
     errors = spark.read.parquet(str(tmp_path / "errors" / "batch_id=0")).select(columns)
     assert sorted(map(repr, errors.collect())) == sorted(map(repr, topic.trace_errors(spark, f"{data_root}/sf0.001").select(columns).collect()))
+
+
+def test_folders_of_windows_are_filled_at_the_same_time(spark, tmp_path, monkeypatch):
+    import threading
+    both, mover = threading.Barrier(2, timeout=20), live.file_mover
+
+    def meeting_mover(*args):
+        move = mover(*args)
+        return lambda file, target: (both.wait(), move(file, target))
+
+    monkeypatch.setattr(live, "file_mover", meeting_mover)
+    lines = spark.createDataFrame([(0, "a"), (2000, "b"), (2000, "c")], "batch_ms long, line string")
+    live.write_folders(lines, lambda window: str(tmp_path / f"out_{window}"), str(tmp_path / "staging"))
+    assert {w: sorted(r[0] for r in spark.read.text(str(tmp_path / f"out_{w}")).collect()) for w in (0, 2000)} == {0: ["a"], 2000: ["b", "c"]}
