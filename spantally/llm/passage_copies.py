@@ -1,8 +1,9 @@
 """Passages that repeat across documents, by the least hashes of overlapping windows and an exact comparison.
 
 Of each window of words the ten-word sequence with the least hash is its key, so
-a stretch of that many equal words shares a key wherever it stands.  Keys only find the
-documents to compare.  From there the match is extended word by word to both
+equal windows share a key wherever they stand.  Few keys stand in several documents; the windows
+of those are followed one by one, each to the first document that holds the whole window.
+From there the match is extended word by word to both
 sides and across changed words, and the Jaccard similarity of the whole passage decides.
 """
 
@@ -17,14 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spantally.llm.bytehash import FACTOR, WHOLE, Substrings, mixed, sliding_min
+from spantally.llm.bytehash import FACTOR, Substrings, mixed, sliding_min
 from spantally.llm.near_copies import SPACES
 from spantally.llm.rows import id_of, text_of
 from spantally.sources.storage import fresh_dir
 
 #: Words of a key.
 SEED = 10
-#: Texts are compared in pieces of so many words; the pieces before and after a shared key belong to the comparison.
+#: Texts are compared in pieces of so many words.
 PIECE = 64
 
 
@@ -44,17 +45,22 @@ def sequences(word: np.ndarray, size: int) -> np.ndarray:
     return mixed(total)
 
 
-def window_keys(word: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys of all windows of ``window`` words, and the word where each first starts."""
-    if len(word) < window:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
+def window_keys(word: np.ndarray, window: int) -> np.ndarray:
+    """The key of each window of ``window`` words, by where it starts."""
     size = min(SEED, window)
-    values, width = sequences(word, size), window - size + 1
-    far = np.full(width - 1, WHOLE - 1, np.uint64)
-    chosen = values == ~sliding_min(np.concatenate([far, ~sliding_min(values, width), far]), width)
-    at = np.flatnonzero(chosen)
-    keys, first = np.unique(values[at], return_index=True)
-    return keys.view(np.int64), at[first]
+    return sliding_min(sequences(word, size), window - size + 1) if len(word) >= window else np.empty(0, np.uint64)
+
+
+def around(pieces: list[int]) -> list[int]:
+    """``pieces``, where equal windows start, and one more than their number to both sides of each.
+
+    At a similarity of 0.8 the rest of a passage, where no window is equal, has fewer words than its equal windows, so it lies within them.
+    """
+    at, reach = np.array(pieces), len(pieces) + 1
+    border = np.zeros(at.max() + reach + 2, np.int64)
+    np.add.at(border, np.maximum(at - reach, 0), 1)
+    np.add.at(border, at + reach + 1, -1)
+    return np.flatnonzero(np.cumsum(border)).tolist()
 
 
 def equal_runs(order: np.ndarray, ranked: np.ndarray, other: np.ndarray) -> list[tuple[int, int, int]]:
@@ -135,13 +141,46 @@ def common_passages(word: np.ndarray, others: list[tuple[int, np.ndarray]], word
     return [(first, last, keep) for first, last, keep, _ in out]
 
 
+class Bits:
+    """Tells, without a join, which 64-bit hashes may be among those in the only column of ``hashes``; none of these is missed.
+
+    One bit stands for all hashes with the same last digits.  There are at least 16 bits for each hash, up to 128 MB in all.
+    """
+
+    def __init__(self, hashes: DataFrame):
+        self.size = 1 << min(30, max(15, (16 * hashes.count()).bit_length()))
+        bit = F.col(hashes.columns[0]).bitwiseAND(F.lit(self.size - 1))
+        rows = (hashes.select(F.shiftright(bit, 15).alias("part"), bit.bitwiseAND(F.lit(32767)).alias("bit")).repartition("part")
+                .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
+        held = np.zeros((self.size >> 15, 4096), np.uint8)
+        for part, bits in rows:
+            held[part] = np.frombuffer(bits, np.uint8)
+        self.held = hashes.sparkSession.sparkContext.broadcast(held.ravel())
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        at = hashes.astype(np.uint64) & np.uint64(self.size - 1)
+        return (self.held.value[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def only(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``texts`` (id, text) whose id is in ``chosen``, and few others: what a join with ``chosen`` need not move is left out."""
+    bits = Bits(chosen.select(F.xxhash64("id")))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(bits.may_hold(batch["hash"].to_numpy()))).select(["id", "text"])
+
+    return texts.withColumn("hash", F.xxhash64("id")).mapInArrow(choose, "id long, text string")
+
+
 def repeated_passages(docs: DataFrame, words: int = 5, threshold: float = 0.8, least_words: int = 20) -> DataFrame:
     """One row per document id with text: doc_id, n_passages, n_removed, passages.
 
     ``passages`` lists stretches (start, end in UTF-8 bytes, keep_id) of at least ``least_words`` words that a
     document with a smaller id holds too: they start and end with the same ``words`` words there, and the Jaccard similarity of
     all their ``words``-word sequences, each counted as often as it stands, is ``threshold`` or more.  At 0.8 such a passage has
-    20 equal words in a row, hence a common key.  ``keep_id`` is the first document with that key, ``n_removed`` the
+    20 equal words in a row.  Every such run is found, however many documents hold it or parts of it, and leads to the first document
+    that holds it: ``keep_id``.  So all documents that share a run are linked through that one.  ``n_removed`` is the
     bytes of all stretches.  Repeats inside one document are left alone.
     A null doc_id is the smallest id; rows that share one are one document.
     """
@@ -150,23 +189,41 @@ def repeated_passages(docs: DataFrame, words: int = 5, threshold: float = 0.8, l
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [window_keys(split(t)[0], least_words) for t in batch["text"].to_pylist()]
+            found = [np.unique(window_keys(split(t)[0], least_words)) for t in batch["text"].to_pylist()]
             if found:
-                ids = np.repeat(batch["id"].to_numpy(), [len(k) for k, _ in found])
-                keys, at = (np.concatenate(c) for c in zip(*found))
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(ids), pa.array(at // PIECE, pa.int32())], names=["key", "id", "piece"])
+                ids = np.repeat(batch["id"].to_numpy(), [len(k) for k in found])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(ids)], names=["key", "id"])
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
         folder = fresh_dir(spark, name)
         rows.write.parquet(folder)
         return spark.read.parquet(folder)
 
-    signed = stored(texts.mapInArrow(sign, "key long, id long, piece int"), "passage_keys")
-    first = (signed.groupBy("key").agg(F.min("id").alias("keep"), F.max("id").alias("most"), F.min_by("piece", "id").alias("piece"))
+    keys = (texts.mapInArrow(sign, "key long, id long").groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most"))
+            .where("least < most").select("key"))
+    repeated = Bits(stored(keys, "passage_keys"))
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            windows, places = [], []
+            for text in batch["text"].to_pylist():
+                word = split(text)[0]
+                at = np.flatnonzero(repeated.may_hold(window_keys(word, least_words)))
+                values, first = np.unique(sequences(word, least_words)[at], return_index=True)
+                windows.append(values.view(np.int64))
+                places.append(at[first] // PIECE)
+            if windows:
+                ids = np.repeat(batch["id"].to_numpy(), [len(w) for w in windows])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(windows)), pa.array(ids), pa.array(np.concatenate(places), pa.int32())],
+                                                 names=["window", "id", "piece"])
+
+    windows = stored(texts.mapInArrow(follow, "window long, id long, piece int"), "passage_windows")
+    first = (windows.groupBy("window").agg(F.min("id").alias("keep"), F.max("id").alias("most"), F.min_by("piece", "id").alias("piece"))
              .where("keep < most").drop("most"))
-    near = F.explode(F.sequence(F.greatest(F.col("piece") - 1, F.lit(0)), F.col("piece") + 1))
-    asked = stored(signed.select("key", "id").join(first, "key").where("id > keep").select("id", "keep", "piece").distinct()
-                   .select("id", "keep", near.alias("piece")).distinct(), "passage_pairs")
+    near = F.udf(around, "array<int>", useArrow=True)
+    asked = stored(windows.select("window", "id").join(first, "window").where("id > keep").select("id", "keep", "piece").distinct()
+                   .groupBy("id", "keep").agg(F.collect_list("piece").alias("pieces"))
+                   .select("id", "keep", F.explode(near("pieces")).alias("piece")), "passage_pairs")
     wanted = stored(asked.select("keep", "piece").distinct().groupBy(F.col("keep").alias("id")).agg(F.collect_list("piece").alias("wanted")), "passage_sources")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,7 +237,7 @@ def repeated_passages(docs: DataFrame, words: int = 5, threshold: float = 0.8, l
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.binary()))],
                                                  names=["keep", "name", "piece", "value"])
 
-    pieces = texts.join(wanted, "id").select("id", "text", "wanted").mapInArrow(cut, "keep long, name long, piece int, value binary")
+    pieces = only(texts, wanted).join(wanted, "id").select("id", "text", "wanted").mapInArrow(cut, "keep long, name long, piece int, value binary")
     sources = stored(asked.join(pieces, ["keep", "piece"]).groupBy("id").agg(F.collect_list(F.struct("keep", "name", "piece", "value")).alias("sources")),
                      "passage_texts")
 
@@ -200,7 +257,7 @@ def repeated_passages(docs: DataFrame, words: int = 5, threshold: float = 0.8, l
 
     kind = pa.list_(pa.struct([(n, pa.int64()) for n in ("start", "end", "keep_id")]))
     schema = "array<struct<start: long, end: long, keep_id: long>>"
-    found = (texts.join(sources, "id").select("id", "text", "sources").mapInArrow(compare, f"id long, passages {schema}")
+    found = (only(texts, sources).join(sources, "id").select("id", "text", "sources").mapInArrow(compare, f"id long, passages {schema}")
              .groupBy("id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("passages")))).alias("passages")))
     return (docs.select("doc_id", id_of().alias("id")).distinct().join(found, "id", "left")
             .withColumn("passages", F.coalesce("passages", F.array().cast(schema)))

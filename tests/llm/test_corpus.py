@@ -194,6 +194,27 @@ def test_repeated_passages_with_a_changed_word_are_found_whole(spark):
     assert {r.doc_id: [tuple(p) for p in r.passages] for r in found if r.n_passages} == expected
 
 
+def test_repeated_passages_are_found_though_earlier_texts_hold_every_phrase(spark):
+    rng = random.Random(14)
+    passage = words(rng, 60).split()
+    phrases = [(i, words(rng, 15) + " " + " ".join(passage[i:i + 19]) + " " + words(rng, 15)) for i in range(42)]
+    before = words(rng, 30) + " "
+    rows = [*phrases, (50, words(rng, 30) + " " + " ".join(passage) + " " + words(rng, 30)), (60, before + " ".join(passage) + " " + words(rng, 30))]
+    found = passage_copies.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = {60: [(len(before.encode()), len((before + " ".join(passage)).encode()), 50)]}
+    assert {r.doc_id: [tuple(p) for p in r.passages] for r in found if r.n_passages} == expected
+
+
+def test_repeated_passages_are_followed_as_far_as_they_are_similar(spark):
+    """After 800 equal words every tenth of 200 is changed."""
+    rng = random.Random(15)
+    source = words(rng, 1000).split()
+    copy = [*source[:800], *("changed" if i % 10 == 0 else w for i, w in enumerate(source[800:]))]
+    rows = [(1, " ".join(source)), (2, " ".join(copy) + " " + words(rng, 50))]
+    found = passage_copies.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: [tuple(p) for p in r.passages] for r in found} == {1: [], 2: [(0, len(" ".join(copy).encode()), 1)]}
+
+
 def test_resharding_balances_bytes_and_moves_the_least(docs, texts, scratch):
     assert resharding.cheapest_flow({0: 10, 1: 2}, [6, 6], lambda i, j: float(i != j)) == {(0, 0): 6, (0, 1): 4, (1, 1): 2}
     small = docs.where("length(text) < 1000")
