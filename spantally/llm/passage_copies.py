@@ -27,6 +27,13 @@ from spantally.sources.storage import fresh_dir
 SEED = 10
 #: Texts are compared in pieces of so many words.
 PIECE = 64
+#: Documents whose windows or passages are held at once.
+BLOCK = 200
+
+
+def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, at most ``BLOCK`` at a time: what is made of a text is much larger than the text."""
+    return (b.slice(i, BLOCK) for b in batches for i in range(0, b.num_rows, BLOCK))
 
 
 def split(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,15 +71,23 @@ def around(pieces: list[int]) -> list[int]:
 
 
 def equal_runs(order: np.ndarray, ranked: np.ndarray, other: np.ndarray) -> list[tuple[int, int, int]]:
-    """Longest runs of equal sequences (length, place here, place in ``other``); ``ranked`` has those here sorted by ``order``."""
+    """Longest runs of equal sequences (length, place here, place in ``other``), longest first; ``ranked`` has those here sorted by ``order``."""
     low, high = np.searchsorted(ranked, other), np.searchsorted(ranked, other, "right")
     count = high - low
-    there = np.repeat(np.arange(len(other)), count)
-    here = order[np.arange(len(there)) + np.repeat(low - np.cumsum(count) + count, count)]
-    by = np.lexsort((there, here - there))
-    here, there = here[by], there[by]
-    starts = np.flatnonzero(np.append(True, (np.diff(here) != 1) | (np.diff(there) != 1))[:len(here)])
-    return list(zip(np.diff(np.append(starts, len(here))).tolist(), here[starts].tolist(), there[starts].tolist()))
+    # Texts that repeat a phrase have very many pairs of equal sequences, so each pair is one number: how far apart its places are, then the place there.
+    pairs = np.repeat(low - np.cumsum(count) + count, count)
+    pairs += np.arange(len(pairs))
+    pairs = order[pairs]
+    pairs <<= 32
+    there = np.arange(len(other))
+    pairs += np.repeat((len(other) - there << 32) + there, count)
+    pairs.sort()
+    starts = np.flatnonzero(np.append(True, np.diff(pairs) != 1)[:len(pairs)])
+    size, first = np.diff(np.append(starts, len(pairs))), pairs[starts]
+    there = first & 0xFFFFFFFF
+    here = (first >> 32) - len(other) + there
+    by = np.lexsort((there, here, -size))
+    return list(zip(size[by].tolist(), here[by].tolist(), there[by].tolist()))
 
 
 def in_line(runs: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
@@ -120,7 +135,7 @@ def common_passages(word: np.ndarray, others: list[tuple[int, np.ndarray]], word
     ranked = grams[order]
     found = []
     for keep, other in others:
-        runs = sorted(equal_runs(order, ranked, sequences(other, words)), key=lambda r: (-r[0], r[1], r[2]))
+        runs = equal_runs(order, ranked, sequences(other, words))
         free = np.ones(len(grams), bool)
         # A passage may stand here several times, so what is left over is put in line again.
         while runs and runs[0][0] >= least:
@@ -166,11 +181,12 @@ def only(texts: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of ``texts`` (id, text) whose id is in ``chosen``, and few others: what a join with ``chosen`` need not move is left out."""
     bits = Bits(chosen.select(F.xxhash64("id")))
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(bits.may_hold(batch["hash"].to_numpy()))).select(["id", "text"])
+    @F.arrow_udf("boolean")
+    def may_hold(hashes: pa.Array) -> pa.Array:
+        return pa.array(bits.may_hold(hashes.to_numpy()))
 
-    return texts.withColumn("hash", F.xxhash64("id")).mapInArrow(choose, "id long, text string")
+    # Only the hashes go to Python, not the texts.
+    return texts.where(may_hold(F.xxhash64("id")))
 
 
 def repeated_passages(docs: DataFrame, words: int = 5, threshold: float = 0.8, least_words: int = 20) -> DataFrame:
@@ -188,11 +204,10 @@ def repeated_passages(docs: DataFrame, words: int = 5, threshold: float = 0.8, l
     texts = docs.select(id_of().alias("id"), text_of().alias("text"))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in blocks(batches):
             found = [np.unique(window_keys(split(t)[0], least_words)) for t in batch["text"].to_pylist()]
-            if found:
-                ids = np.repeat(batch["id"].to_numpy(), [len(k) for k in found])
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(ids)], names=["key", "id"])
+            ids = np.repeat(batch["id"].to_numpy(), [len(k) for k in found])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(ids)], names=["key", "id"])
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
         folder = fresh_dir(spark, name)
@@ -204,7 +219,7 @@ def repeated_passages(docs: DataFrame, words: int = 5, threshold: float = 0.8, l
     repeated = Bits(stored(keys, "passage_keys"))
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in blocks(batches):
             windows, places = [], []
             for text in batch["text"].to_pylist():
                 word = split(text)[0]
@@ -212,10 +227,9 @@ def repeated_passages(docs: DataFrame, words: int = 5, threshold: float = 0.8, l
                 values, first = np.unique(sequences(word, least_words)[at], return_index=True)
                 windows.append(values.view(np.int64))
                 places.append(at[first] // PIECE)
-            if windows:
-                ids = np.repeat(batch["id"].to_numpy(), [len(w) for w in windows])
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(windows)), pa.array(ids), pa.array(np.concatenate(places), pa.int32())],
-                                                 names=["window", "id", "piece"])
+            ids = np.repeat(batch["id"].to_numpy(), [len(w) for w in windows])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(windows)), pa.array(ids), pa.array(np.concatenate(places), pa.int32())],
+                                             names=["window", "id", "piece"])
 
     windows = stored(texts.mapInArrow(follow, "window long, id long, piece int"), "passage_windows")
     first = (windows.groupBy("window").agg(F.min("id").alias("keep"), F.max("id").alias("most"), F.min_by("piece", "id").alias("piece"))
@@ -227,7 +241,7 @@ def repeated_passages(docs: DataFrame, words: int = 5, threshold: float = 0.8, l
     wanted = stored(asked.select("keep", "piece").distinct().groupBy(F.col("keep").alias("id")).agg(F.collect_list("piece").alias("wanted")), "passage_sources")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in blocks(batches):
             rows = []
             for keep, text, pieces in zip(batch["id"].to_pylist(), batch["text"].to_pylist(), batch["wanted"].to_pylist()):
                 word = split(text)[0]
@@ -242,7 +256,7 @@ def repeated_passages(docs: DataFrame, words: int = 5, threshold: float = 0.8, l
                      "passage_texts")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in blocks(batches):
             ids, found = [], []
             for doc, text, held in zip(batch["id"].to_pylist(), batch["text"].to_pylist(), batch["sources"]):
                 word, begins, ends = split(text)

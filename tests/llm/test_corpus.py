@@ -3,10 +3,12 @@
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -215,6 +217,23 @@ def test_repeated_passages_are_followed_as_far_as_they_are_similar(spark):
     assert {r.doc_id: [tuple(p) for p in r.passages] for r in found} == {1: [], 2: [(0, len(" ".join(copy).encode()), 1)]}
 
 
+def test_passages_of_texts_that_repeat_a_phrase_take_little_memory():
+    """Three words, a thousand times in both texts: three million pairs of equal sequences, 24 MB as one number each."""
+    word = np.tile(np.array([1, 2, 3], np.uint32), 1000)
+    tracemalloc.start()
+    found = passage_copies.common_passages(word, [(7, word)], words=5, threshold=0.8, least_words=20)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [(0, 3000, 7)] and peak < 100e6
+
+
+def test_documents_are_taken_in_blocks():
+    batch = pa.RecordBatch.from_pydict({"id": list(range(2 * passage_copies.BLOCK + 1))})
+    taken = list(passage_copies.blocks(iter([batch, batch.slice(0, 0), batch.slice(0, 3)])))
+    assert [b.num_rows for b in taken] == [passage_copies.BLOCK, passage_copies.BLOCK, 1, 3]
+    assert [i for b in taken for i in b["id"].to_pylist()] == [*range(batch.num_rows), 0, 1, 2]
+
+
 def test_resharding_balances_bytes_and_moves_the_least(docs, texts, scratch):
     assert resharding.cheapest_flow({0: 10, 1: 2}, [6, 6], lambda i, j: float(i != j)) == {(0, 0): 6, (0, 1): 4, (1, 1): 2}
     small = docs.where("length(text) < 1000")
