@@ -18,6 +18,14 @@ TOGETHER = 256
 Parameters = dict[str, np.ndarray]
 
 
+def keep_memory() -> None:
+    """Let this process keep the memory of arrays for the next ones.
+
+    The C library returns large pieces to the system each time, which can take as long as the sums, until one as large has been freed.
+    """
+    np.empty(30 << 20, np.uint8)
+
+
 def initial(units: int, outputs: int, window: int, seed: int = 0) -> Parameters:
     rng = np.random.default_rng(seed)
 
@@ -31,24 +39,37 @@ def initial(units: int, outputs: int, window: int, seed: int = 0) -> Parameters:
 
 
 def softmax_weights(q: np.ndarray, k: np.ndarray, distance: np.ndarray) -> np.ndarray:
-    """Attention of the last places to all of their windows, without its division by the sum.
+    """Attention of the last places to all of their windows, without its division by the sum; that of a place to itself is 1.
 
     Every place attends to itself and those before it; later ones are masked.
     """
     weight = q @ k.transpose(0, 2, 1)
     away = (np.arange(k.shape[1])[:, None] - np.arange(k.shape[1]))[-q.shape[1]:]
     weight += np.where(away >= 0, distance[np.abs(away)], np.float32(-1e9))
+    weight -= weight.diagonal(k.shape[1] - q.shape[1], 1, 2)[..., None].copy()
     return np.exp(np.minimum(weight, 60, out=weight), out=weight)
 
 
+def projections(p: Parameters) -> np.ndarray:
+    """The matrices for queries, keys and values side by side."""
+    return np.concatenate([p["query"], p["key"], p["value"]], axis=1)
+
+
 def attend(p: Parameters, units: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Queries, keys, values, attention, its input with its result, and the hidden layer for ``units`` (windows, places)."""
-    x = p["embedding"][units]
-    q, k, v = (x @ p[name] for name in ("query", "key", "value"))
+    """Queries, keys, values, attention, its sums, its input with its result, and the hidden layer for ``units`` (windows, places).
+
+    The last three have one row for each place.  A one stands behind each value, so that products with attention also give its sums.
+    """
+    x = p["embedding"][units.ravel()]
+    parts = np.ones((len(x), 3 * WIDTH + 1), x.dtype)
+    np.matmul(x, projections(p), out=parts[:, :-1])
+    q, k, v = np.split(parts.reshape(*units.shape, -1), (WIDTH, 2 * WIDTH), axis=2)
     weight = softmax_weights(q, k, p["distance"])
-    weight /= weight.sum(-1, keepdims=True)
-    both = np.concatenate([x, weight @ v], axis=-1)
-    return q, k, v, weight, both, np.maximum(both @ p["hidden"] + p["hidden_bias"], 0)
+    seen = (weight @ v).reshape(len(x), -1)
+    both = np.concatenate([x, seen[:, :-1] / seen[:, -1:]], axis=1)
+    hidden = both @ p["hidden"]
+    hidden += p["hidden_bias"]
+    return q, k, v, weight, seen[:, -1:], both, np.maximum(hidden, 0, out=hidden)
 
 
 def folded(p: Parameters) -> Parameters:
@@ -69,28 +90,37 @@ def hidden_layer(t: Parameters, units: np.ndarray, last: int) -> np.ndarray:
 
 
 def choose(p: Parameters, hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For rows of the hidden layer: weights of the outputs, their sums, and the share of the counted probability."""
-    z = hidden @ p["output"]
-    z += p["output_bias"]
-    np.exp(np.minimum(z, 60, out=z), out=z)
-    return z[:, :-1], z[:, :-1].sum(1), z[:, -1] / (1 + z[:, -1])
+    """For rows of the hidden layer: weights of the outputs, the largest being 1, their sums, and the share of the counted probability."""
+    z = p["output"].T @ hidden.T
+    z += p["output_bias"][:, None]
+    share = 1 / (1 + np.exp(-np.clip(z[-1], -60, 60)))
+    soft = z[:-1]
+    soft -= soft.max(0)
+    np.exp(np.maximum(soft, -40, out=soft), out=soft)
+    return soft.T, soft.sum(0), share
 
 
 class Adam:
     """Moves a copy of the parameters ``start`` against gradients, each weight at a pace of its own."""
 
     def __init__(self, start: Parameters):
-        self.p = {k: v.copy() for k, v in start.items()}
-        self.mean, self.square = ({k: np.zeros_like(v) for k, v in start.items()} for _ in range(2))
+        self.values = np.concatenate([v.ravel() for v in start.values()])
+        self.p = shaped(self.values, start)
+        self.mean, self.square = np.zeros_like(self.values), np.zeros_like(self.values)
         self.steps = 0
 
     def step(self, gradients: Parameters, rate: float) -> None:
         self.steps += 1
-        for k, g in gradients.items():
-            self.mean[k] += 0.1 * (g - self.mean[k])
-            self.square[k] += 0.01 * (g * g - self.square[k])
-            mean, square = self.mean[k] / (1 - 0.9**self.steps), self.square[k] / (1 - 0.99**self.steps)
-            self.p[k] -= (rate * mean / (np.sqrt(square) + 1e-8)).astype(np.float32)
+        g = np.concatenate([gradients[k].ravel() for k in self.p], dtype=self.values.dtype, casting="same_kind")
+        self.mean += 0.1 * (g - self.mean)
+        self.square += 0.01 * (g * g - self.square)
+        self.values -= rate / (1 - 0.9**self.steps) * self.mean / (np.sqrt(self.square / (1 - 0.99**self.steps)) + 1e-8)
+
+
+def shaped(values: np.ndarray, like: Parameters) -> Parameters:
+    """Parameters of the shapes of ``like`` that share the memory of ``values``, which has them one after another."""
+    parts = np.split(values, np.cumsum([v.size for v in like.values()])[:-1])
+    return {k: part.reshape(v.shape) for (k, v), part in zip(like.items(), parts)}
 
 
 def train(units: np.ndarray, counted: np.ndarray, inside: np.ndarray, number: int, outputs: int = 128, steps: int = 2000,
@@ -113,31 +143,41 @@ def train(units: np.ndarray, counted: np.ndarray, inside: np.ndarray, number: in
 def gradient(p: Parameters, rows: np.ndarray, counted: np.ndarray, inside: np.ndarray, outputs: int) -> Parameters:
     """Gradient of the mean negative log-likelihood."""
     units, target = rows[:, :-1], np.minimum(rows[:, 1:].ravel(), outputs - 1)
-    q, k, v, weight, both, hidden = attend(p, units)
-    flat, at = hidden.reshape(-1, HIDDEN), np.arange(len(target))
-    soft, total, share = choose(p, flat)
-    soft = soft / total[:, None]
-    own = soft[at, target] * inside
+    q, k, v, weight, sums, both, hidden = attend(p, units)
+    at = np.arange(len(target))
+    soft, total, share = choose(p, hidden)
+    own = soft[at, target] / total * inside
     mixed = (share * counted + (1 - share) * own + 1e-30) * len(target)
     pull = (1 - share) * own / mixed
-    dz = np.empty((len(target), outputs + 1), np.float32)
-    dz[:, :-1] = soft * pull[:, None]
-    dz[at, target] -= pull
-    dz[:, -1] = (own - counted) / mixed * share * (1 - share)
-    grad = {"output": flat.T @ dz, "output_bias": dz.sum(0)}
-    dh = (dz @ p["output"].T) * (flat > 0)
-    grad |= {"hidden": both.reshape(len(flat), -1).T @ dh, "hidden_bias": dh.sum(0)}
-    dboth = (dh @ p["hidden"].T).reshape(both.shape)
-    dx, dc = dboth[..., :WIDTH].copy(), dboth[..., WIDTH:]
-    dw = dc @ v.transpose(0, 2, 1)
-    ds = weight * (dw - (dw * weight).sum(-1, keepdims=True))
-    together = ds.sum(0)
-    grad["distance"] = np.array([np.trace(together, -i) for i in range(units.shape[1])], np.float32)
-    x = both[..., :WIDTH].reshape(-1, WIDTH)
-    for name, d in (("query", ds @ k), ("key", ds.transpose(0, 2, 1) @ q), ("value", weight.transpose(0, 2, 1) @ dc)):
-        grad[name] = x.T @ d.reshape(len(x), -1)
-        dx += d @ p[name].T
-    grad["embedding"] = np.stack([np.bincount(units.ravel(), column, len(p["embedding"])) for column in dx.reshape(-1, WIDTH).T], axis=1)
+    pull[pull < 1e-12] = 0
+    # One row for each output, as in the arrays behind soft.
+    dz = np.empty((outputs + 1, len(target)), soft.dtype)
+    np.multiply(soft.T, pull / total, out=dz[:-1])
+    dz[target, at] -= pull
+    dz[-1] = (own - counted) / mixed * share * (1 - share)
+    dh = dz.T @ p["output"].T
+    dh *= hidden > 0
+    grad = {"output": (dz @ hidden).T, "output_bias": dz.sum(1), "hidden": both.T @ dh, "hidden_bias": dh.sum(0)}
+    dboth = dh @ p["hidden"].T
+    dc = np.empty((len(target), WIDTH + 1), dboth.dtype)
+    dc[:, :-1] = dboth[:, WIDTH:]
+    dc[:, -1] = -np.einsum("ij,ij->i", dboth[:, WIDTH:], both[:, WIDTH:])
+    dc /= sums
+    dc = dc.reshape(v.shape)
+    ds = dc @ v.transpose(0, 2, 1)
+    ds *= weight
+    # Processors take many times longer for numbers near the least they can hold: this makes them 0, as it does with small pulls.
+    ds += np.float32(1e-12)
+    ds -= np.float32(1e-12)
+    away = np.arange(units.shape[1])[:, None] - np.arange(units.shape[1])
+    grad["distance"] = np.bincount(np.maximum(away, 0).ravel(), ds.sum(0).ravel())
+    d = np.concatenate([ds @ k, ds.transpose(0, 2, 1) @ q, weight.transpose(0, 2, 1) @ dc[..., :-1]], axis=2).reshape(len(target), -1)
+    x = both[:, :WIDTH]
+    grad |= zip(("query", "key", "value"), np.split(x.T @ d, 3, axis=1))
+    dx = d @ projections(p).T
+    dx += dboth[:, :WIDTH]
+    place = units.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
+    grad["embedding"] = np.bincount(place.ravel(), dx.ravel(), p["embedding"].size).reshape(-1, WIDTH)
     return grad
 
 

@@ -175,6 +175,7 @@ def fit_to_all(docs: DataFrame, model: LanguageModel) -> LanguageModel:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        attention.keep_memory()
         model = shared.value
         texts, fit, total = Texts(model, seen=1), attention.Adam(model.weights), 0
         window, outputs = len(model.weights["distance"]), len(model.weights["output_bias"]) - 1
@@ -201,16 +202,14 @@ def fit_to_all(docs: DataFrame, model: LanguageModel) -> LanguageModel:
             line = [np.resize(column, window + 1) for column in line]
             learn_windows(1)
         if total:
-            values = np.concatenate([v.ravel() for v in fit.p.values()]).astype(float)
-            yield pa.RecordBatch.from_pydict({"place": np.arange(len(values)), "value": values * total, "n": np.full(len(values), total)})
+            yield pa.RecordBatch.from_pydict({"place": np.arange(len(fit.values)), "value": fit.values.astype(float) * total,
+                                              "n": np.full(len(fit.values), total)})
 
     found = (docs.select(text_of().alias("text")).mapInArrow(follow, "place long, value double, n long")
              .groupBy("place").agg((F.sum("value") / F.sum("n")).alias("value")).toPandas().sort_values("place"))
     if found.empty:
         return model
-    ends = np.cumsum([v.size for v in model.weights.values()])
-    parts = np.split(found["value"].to_numpy(np.float32), ends[:-1])
-    return replace(model, weights={k: part.reshape(v.shape) for (k, v), part in zip(model.weights.items(), parts)})
+    return replace(model, weights=attention.shaped(found["value"].to_numpy(np.float32), model.weights))
 
 
 def scored(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -223,6 +222,7 @@ def scored(docs: DataFrame, model: LanguageModel) -> DataFrame:
     types = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        attention.keep_memory()
         texts = Texts(shared.value)
         for batch in (b.slice(i, BLOCK) for b in batches for i in range(0, b.num_rows, BLOCK)):
             found = [words(t) for t in batch["text"].to_pylist()]

@@ -54,6 +54,18 @@ def test_every_place_is_scored_once_and_sees_only_what_is_before_it():
             assert math.isclose(alone[-1], scores[i], rel_tol=1e-4)
 
 
+def test_very_small_weights_leave_scores_and_gradients_finite():
+    rng = np.random.default_rng(6)
+    u, counted, inside = (a.astype(np.float32) if a.dtype == float else a for a in example(rng, 3, 8, 9, 6))
+    p = attention.initial(9, 6, 8)
+    p["embedding"][:] = 3
+    p["query"], p["key"] = np.eye(attention.WIDTH, dtype=np.float32), -np.eye(attention.WIDTH, dtype=np.float32)
+    for bias in (0, -200):
+        p["output_bias"][:-1] = bias
+        assert all(np.isfinite(g).all() for g in attention.gradient(p, u, counted.ravel(), inside.ravel(), 6).values())
+        assert np.isfinite(attention.score(attention.folded(p), u[0], counted[0], inside[0])).all()
+
+
 def test_texts_scored_together_get_the_scores_they_get_alone():
     rng = np.random.default_rng(5)
     p = attention.folded(attention.initial(9, 6, 8))
